@@ -56,15 +56,17 @@ def newest_wins(rows: DataFrame, key: Sequence[str], version: Sequence[str]) ->
     return pick_per_key(rows, list(key), [F.col(c) for c in version], last=True)
 
 
-def assign_ids(df: DataFrame, order_by: str, start: int = 1, id_name: str = "new_id") -> DataFrame:
-    """Consecutive ids from ``start`` in ascending order of ``order_by`` (unique, non-null).
+def assign_ids(df: DataFrame, order_by: str | Sequence[str], start: int = 1, id_name: str = "new_id") -> DataFrame:
+    """Consecutive ids from ``start`` in ascending order of ``order_by`` (one or
+    more columns; ties are numbered in an arbitrary order).
 
     Rows are range-partitioned and sorted on the ordering column; each row's
     position inside its partition plus the row count of all earlier partitions
     gives its id, so no task ever holds all rows. The tagged rows are
     checkpointed so that partition numbers stay fixed if a task is re-run.
     """
-    ranged = df.repartitionByRange(F.col(order_by)).sortWithinPartitions(order_by)
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    ranged = df.repartitionByRange(*[F.col(c) for c in cols]).sortWithinPartitions(*cols)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_mid"), 33)
     tagged = tagged.withColumn("_part", part).withColumn("_pos", F.col("_mid") - F.shiftleft(part, 33))

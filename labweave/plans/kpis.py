@@ -228,3 +228,43 @@ def run_publish_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_invoices_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return invoices_by_status(_t(spark, base_dir, "lab_invoices"))
+
+
+def kpi_dashboard_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dashboard run: five KPI tables as CSV folders with a header row and
+    six chart tables as Parquet under ``out_dir``; returns the one-row summary.
+
+    Inputs are read with declared schemas, so absent columns come back as
+    NULL and every output schema is fixed whatever the data, empty included.
+    """
+    from labweave.session import new_run_dir
+    from labweave.sources.sinks import write_csv, write_parquet
+
+    out_dir = out_dir or new_run_dir(spark, "kpi_dashboard")
+    users, orders = _t(spark, base_dir, "lab_users"), _t(spark, base_dir, "lab_orders")
+    results, invoices = _t(spark, base_dir, "lab_results"), _t(spark, base_dir, "lab_invoices")
+    test_types = _t(spark, base_dir, "test_types")
+    summary = kpi_summary(orders, results, invoices)
+    kpis = {
+        "kpi_summary": summary,
+        "doctor_kpis": doctor_kpis(orders, results, users),
+        "nurse_kpis": nurse_kpis(results, users),
+        "test_type_kpis": test_type_kpis(results, test_types),
+        "billing_kpis": billing_kpis(invoices, users),
+    }
+    for name, df in kpis.items():
+        write_parquet(df, f"{out_dir}/tables/{name}")
+    stored = {name: spark.read.schema(df.schema).parquet(f"{out_dir}/tables/{name}") for name, df in kpis.items()}
+    for name, df in stored.items():
+        write_csv(df, f"{out_dir}/{name}")
+    charts = {
+        "orders_by_month": orders_by_month(orders),
+        "top_doctors": top_doctors(stored["doctor_kpis"]),
+        "top_nurses": top_nurses(stored["nurse_kpis"]),
+        "publish_split": publish_split(results),
+        "invoices_by_status": invoices_by_status(invoices),
+        "critical_rate_top_tests": critical_rate_top_tests(stored["test_type_kpis"]),
+    }
+    for name, df in charts.items():
+        write_parquet(df, f"{out_dir}/charts/{name}")
+    return stored["kpi_summary"]

@@ -192,3 +192,26 @@ SELECT i.invoice_id, coalesce(i.patient_user_id, i.patient_id) AS patient_key, i
        p.display_name AS patient_name, p.username AS patient_username
 FROM lab_invoices i LEFT JOIN patients p ON coalesce(i.patient_user_id, i.patient_id) = p.user_id
 """
+
+
+def lab_star_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the model and persist its eight tables as Parquet under ``out_dir``.
+
+    Returns one row per persisted table with its row count, read back from
+    what was written.
+    """
+    from labweave.session import new_run_dir
+
+    out_dir = out_dir or new_run_dir(spark, "lab_model")
+    t = read_model_inputs(spark, base_dir)
+    model = build_model(t["lab_users"], t["lab_orders"], t["lab_results"], t["lab_invoices"], t["test_types"])
+    counts = []
+    for name, frame in model.frames().items():
+        path = f"{out_dir}/{name}"
+        frame.write.parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(path).alias("location")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
