@@ -166,10 +166,16 @@ def latest_published_results(results: DataFrame) -> DataFrame:
     holds many rows is combined map-side.
     """
     feed = normalize_results_feed(results).where(F.col("publish_status") == "published")
-    latest = pick_per_key(feed, ["order_id"], [*nulls_last(F.col("published_at")), F.col("result_id")], last=True)
+    # Fully tied rows are told apart by their other columns, so reruns agree.
+    tiebreak = [F.col(c) for c in LATEST_TIEBREAK]
+    latest = pick_per_key(feed, ["order_id"], [*nulls_last(F.col("published_at")), F.col("result_id"), *tiebreak],
+                          last=True)
     return latest.withColumn("turnaround_minutes", minutes_between("ordered_at", "performed_at"))
 
 
+LATEST_TIEBREAK = ["performed_at", "ordered_at", "value_num", "is_critical", "performed_by_name",
+                   "order_status", "flag"]
+
 RESULTS_BOARD_COLUMNS = [
     "order_id", "result_id", "published_at", "performed_at", "ordered_at", "value_num",
     "is_critical", "performed_by_name", "order_status", "turnaround_minutes",
@@ -485,3 +491,146 @@ def run_allergy_frequency(spark, base_dir):
 
 def run_admissions_timeline(spark, base_dir):
     return admissions_timeline(_board(spark, base_dir))
+
+
+# Reference SQL (DuckDB) over views named like the tables ------------------
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+_NUM = (f"CASE WHEN regexp_full_match({_strip('value')}, "
+        r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({_strip('value')} AS DOUBLE) END")
+
+
+def histogram_sql(values_sql: str, bins: int) -> str:
+    """Equal-width histogram of the single column ``x`` of ``values_sql``."""
+    return f"""
+WITH v AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values_sql}) WHERE x IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / {float(bins)} AS w FROM v),
+binned AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / w) AS INTEGER) + 1, {bins}) END AS bin,
+                  lo, hi, w FROM v, b)
+SELECT CAST(bin AS INTEGER) AS bin,
+       CASE WHEN hi = lo THEN lo ELSE lo + (bin - 1) * w END AS bin_start,
+       CASE WHEN hi = lo THEN lo ELSE lo + bin * w END AS bin_end,
+       count(*) AS count
+FROM binned GROUP BY bin, lo, hi, w
+"""
+
+
+ORDER_BACKLOG_SQL = f"SELECT lower({_strip('status')}) AS status, count(*) AS count FROM lab_orders GROUP BY 1"
+PRIORITY_MIX_SQL = (f"SELECT lower({_strip('status')}) AS status, lower({_strip('priority')}) AS priority, "
+                    "count(*) AS count FROM lab_orders GROUP BY 1, 2")
+STAFF_PRODUCTIVITY_SQL = (f"SELECT coalesce({_strip('performed_by_name')}, 'Unknown') AS performed_by_name, "
+                          "count(*) AS result_count FROM lab_results GROUP BY 1")
+FLAG_DISTRIBUTION_SQL = f"SELECT lower({_strip('flag')}) AS flag, count(*) AS count FROM lab_results GROUP BY 1"
+PAID_VS_UNPAID_SQL = f"SELECT lower({_strip('status')}) AS status, count(*) AS count FROM lab_invoices GROUP BY 1"
+DAILY_REVENUE_SQL = """
+SELECT CAST(created_at AS DATE) AS invoice_day,
+       CAST(round_even(sum(CAST(coalesce(total, 0) AS DECIMAL(38,10))), 2) AS DECIMAL(18,2)) AS revenue
+FROM lab_invoices WHERE created_at IS NOT NULL GROUP BY 1
+"""
+DAILY_ORDERS_SQL = """
+SELECT CAST(ordered_at AS DATE) AS order_date, count(DISTINCT order_id) AS order_count
+FROM lab_orders WHERE order_id IS NOT NULL AND ordered_at IS NOT NULL GROUP BY 1
+"""
+PRIORITY_COUNTS_SQL = "SELECT priority, count(*) AS count FROM lab_orders WHERE priority IS NOT NULL GROUP BY 1"
+ORDERS_PER_DOCTOR_SQL = ("SELECT ordered_by_doctor_id, count(*) AS count FROM lab_orders "
+                         "WHERE ordered_by_doctor_id IS NOT NULL GROUP BY 1")
+PATIENT_ID_HISTOGRAM_SQL = histogram_sql("SELECT patient_user_id AS x FROM lab_orders", 10)
+ORDERS_TIMELINE_SQL = """
+SELECT ordered_at, order_id, status, patient_user_id, ordered_by_doctor_id, priority, notes FROM lab_orders
+ORDER BY ordered_at NULLS LAST, order_id
+"""
+
+_LATEST = f"""
+WITH feed AS (
+  SELECT order_id, result_id, published_at, performed_at, ordered_at, {_NUM} AS value_num,
+         coalesce(({_NUM}) < critical_min OR ({_NUM}) > critical_max, false)
+           OR coalesce(lower({_strip('flag')}) = 'critical', false) AS is_critical,
+         coalesce({_strip('performed_by_name')}, 'Unknown') AS performed_by_name,
+         lower({_strip('order_status')}) AS order_status,
+         lower({_strip('publish_status')}) AS publish_status, lower({_strip('flag')}) AS flag
+  FROM lab_results WHERE lower({_strip('publish_status')}) = 'published'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY published_at DESC NULLS LAST, result_id DESC,
+    performed_at DESC NULLS LAST, ordered_at DESC NULLS LAST, value_num DESC NULLS LAST, is_critical DESC,
+    performed_by_name DESC, order_status DESC NULLS LAST, flag DESC NULLS LAST) AS rn
+  FROM feed),
+latest AS (
+  SELECT order_id, result_id, published_at, performed_at, ordered_at, value_num, is_critical, performed_by_name,
+         order_status, (epoch_us(performed_at) - epoch_us(ordered_at)) / 60000000.0 AS turnaround_minutes,
+         publish_status
+  FROM ranked WHERE rn = 1)
+"""
+RESULTS_BOARD_JOB_SQL = _LATEST + """
+SELECT order_id, result_id, published_at, performed_at, ordered_at, value_num, is_critical, performed_by_name,
+       order_status, turnaround_minutes FROM latest
+"""
+ORDER_LEVEL_RISK_SQL = _LATEST + """
+SELECT CASE WHEN is_critical THEN 'critical' ELSE 'not_critical' END AS critical_label, count(*) AS count
+FROM latest GROUP BY 1
+"""
+ORDER_LEVEL_TURNAROUND_SQL = _LATEST + histogram_sql("SELECT turnaround_minutes AS x FROM latest", 20).replace(
+    "WITH v AS", ", v AS", 1)
+ORDERS_PER_STAFF_SQL = _LATEST + """
+SELECT performed_by_name, count(DISTINCT order_id) AS order_count FROM latest GROUP BY 1
+"""
+ORDER_LEVEL_PUBLISH_STATUS_SQL = _LATEST + "SELECT publish_status, count(*) AS count FROM latest GROUP BY 1"
+ORDER_LEVEL_STATUS_SQL = _LATEST + "SELECT order_status, count(*) AS count FROM latest GROUP BY 1"
+
+_CRITICAL = f"""
+WITH c AS (
+  SELECT *, coalesce(lower(result_type) = 'numeric' AND ({_NUM}) IS NOT NULL
+                     AND (({_NUM}) < critical_min OR ({_NUM}) > critical_max), false)
+            OR coalesce(lower({_strip('flag')}) = 'critical', false) AS is_critical
+  FROM lab_results)
+"""
+CRITICAL_BOARD_SQL = _CRITICAL + """
+SELECT CASE WHEN is_critical THEN 'critical' ELSE 'not_critical' END AS critical_label, count(*) AS count
+FROM c GROUP BY 1
+"""
+CRITICAL_TURNAROUND_SQL = _CRITICAL + histogram_sql(
+    "SELECT (epoch_us(performed_at) - epoch_us(ordered_at)) / 60000000.0 AS x FROM c "
+    "WHERE is_critical AND ordered_at IS NOT NULL AND performed_at IS NOT NULL", 10).replace("WITH v AS", ", v AS", 1)
+
+WORKFLOW_BOARD_JOB_SQL = """
+SELECT r.result_id, r.order_id, r.test_type_id, r.performed_by, r.value, r.flag, r.publish_status, r.test_name,
+       r.unit, r.patient_user_id, r.ordered_at, r.order_status, o.ordered_by_doctor_id,
+       coalesce(r.performed_by_name, 'Unknown') AS performed_by_name,
+       coalesce(r.reviewed_by_name, 'Unknown') AS reviewed_by_name,
+       coalesce(r.doctor_name, 'Unknown') AS doctor_name
+FROM lab_results r LEFT JOIN lab_orders o ON r.order_id = o.order_id
+"""
+
+_BOARD = f"""
+WITH board AS (
+  SELECT coalesce(patient_id, user_id) AS patient_key, first_name, last_name, gender,
+         upper({_strip('current_status')}) AS current_status,
+         CASE WHEN regexp_full_match({_strip('date_of_birth')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST({_strip('date_of_birth')} AS DATE) END AS date_of_birth,
+         CASE WHEN regexp_full_match({_strip('admission_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST({_strip('admission_date')} AS DATE) END AS admission_date,
+         CASE WHEN regexp_full_match({_strip('discharge_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST({_strip('discharge_date')} AS DATE) END AS discharge_date,
+         allergies
+  FROM lab_patients),
+aged AS (SELECT *, CAST(trunc(datediff('day', date_of_birth, DATE '2026-03-01') / 365.25) AS INTEGER) AS age FROM board)
+"""
+PATIENT_BOARD_JOB_SQL = _BOARD + """
+SELECT patient_key, first_name, last_name, gender, current_status, date_of_birth, admission_date, discharge_date,
+       allergies, age FROM aged
+"""
+GENDER_DISTRIBUTION_SQL = "SELECT gender, count(*) AS count FROM lab_patients GROUP BY 1"
+PATIENT_STATUS_COUNTS_SQL = _BOARD + (
+    "SELECT current_status, count(*) AS count FROM aged WHERE current_status IS NOT NULL GROUP BY 1")
+AGE_HISTOGRAM_SQL = _BOARD + histogram_sql("SELECT age AS x FROM aged", 10).replace("WITH v AS", ", v AS", 1)
+ALLERGY_FREQUENCY_SQL = "SELECT allergies, count(*) AS count FROM lab_patients WHERE allergies IS NOT NULL GROUP BY 1"
+ADMISSIONS_TIMELINE_SQL = _BOARD + f"""
+SELECT admission_date, patient_key, current_status,
+       regexp_replace(concat_ws(' ', {_strip("coalesce(first_name, '')")}, {_strip("coalesce(last_name, '')")}),
+                      '^\\s+|\\s+$', '', 'g') AS patient_name,
+       gender, age
+FROM aged WHERE admission_date IS NOT NULL
+"""

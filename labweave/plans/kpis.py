@@ -268,3 +268,149 @@ def kpi_dashboard_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     for name, df in charts.items():
         write_parquet(df, f"{out_dir}/charts/{name}")
     return stored["kpi_summary"]
+
+
+# Reference SQL (DuckDB) over views named like the tables ------------------
+
+_WS = r"'^\s+|\s+$'"
+_NUM = (r"CASE WHEN regexp_full_match(regexp_replace(value, '^\s+|\s+$', '', 'g'), "
+        r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        r"THEN TRY_CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE) END")
+_RESULTS = f"""
+cr AS (
+  SELECT result_id, order_id, test_type_id, performed_by, doctor_reviewed_by, flag,
+         {_NUM} AS numeric_value,
+         (epoch_us(doctor_reviewed_at) - epoch_us(performed_at)) / 3600000000.0 AS hours_to_review,
+         (epoch_us(published_at) - epoch_us(performed_at)) / 3600000000.0 AS hours_to_publish,
+         coalesce(lower(publish_status) = 'published', false) OR published_at IS NOT NULL AS is_published
+  FROM lab_results)
+"""
+_DISPLAY = (
+    f"CASE WHEN regexp_replace(concat_ws(' ', regexp_replace(coalesce(first_name, ''), {_WS}, '', 'g'), "
+    f"regexp_replace(coalesce(last_name, ''), {_WS}, '', 'g')), {_WS}, '', 'g') = '' THEN username ELSE "
+    f"regexp_replace(concat_ws(' ', regexp_replace(coalesce(first_name, ''), {_WS}, '', 'g'), "
+    f"regexp_replace(coalesce(last_name, ''), {_WS}, '', 'g')), {_WS}, '', 'g') END"
+)
+
+
+def _r2(x: str) -> str:
+    return f"round_even(({x}) * 100, 0) / 100"
+
+
+def _pct(num: str, den: str) -> str:
+    return _r2(f"100.0 * ({num}) / nullif({den}, 0)")
+
+
+KPI_SUMMARY_SQL = f"""
+WITH {_RESULTS},
+o AS (SELECT count(DISTINCT order_id) AS total_orders FROM lab_orders),
+r AS (SELECT count(DISTINCT result_id) AS total_results,
+             count(DISTINCT result_id) FILTER (WHERE is_published) AS published_results,
+             coalesce({_pct("count(*) FILTER (WHERE is_published)", "count(*)")}, 0) AS publish_rate_pct,
+             {_r2("avg(hours_to_review)")} AS avg_hours_to_review,
+             {_r2("avg(hours_to_publish)")} AS avg_hours_to_publish FROM cr),
+i AS (SELECT count(DISTINCT invoice_id) AS invoice_count,
+             coalesce(CAST(round_even(sum(CAST(total AS DECIMAL(38,10))), 2) AS DECIMAL(18,2)), 0) AS total_billed,
+             {_r2("avg(total)")} AS avg_invoice_amount,
+             coalesce({_pct("count(*) FILTER (WHERE lower(status) = 'paid')", "count(*)")}, 0) AS paid_invoice_rate_pct
+      FROM lab_invoices)
+SELECT total_orders, total_results, published_results, publish_rate_pct, avg_hours_to_review, avg_hours_to_publish,
+       invoice_count, total_billed, avg_invoice_amount, paid_invoice_rate_pct FROM o, r, i
+"""
+
+DOCTOR_KPIS_SQL = f"""
+WITH {_RESULTS},
+doctors AS (SELECT user_id, {_DISPLAY} AS doctor_name FROM lab_users WHERE starts_with(username, 'doc')),
+ord AS (SELECT ordered_by_doctor_id AS id, count(DISTINCT order_id) AS orders_created,
+               count(DISTINCT patient_user_id) AS unique_patients FROM lab_orders GROUP BY 1),
+rev AS (SELECT doctor_reviewed_by AS id, count(DISTINCT result_id) AS results_reviewed,
+               count(*) FILTER (WHERE is_published) AS published_results,
+               {_r2("avg(hours_to_review)")} AS avg_review_hours,
+               {_r2("avg(hours_to_publish)")} AS avg_publish_hours FROM cr GROUP BY 1),
+both_sides AS (SELECT coalesce(ord.id, rev.id) AS doctor_id,
+               coalesce(orders_created, 0) AS orders_created, coalesce(unique_patients, 0) AS unique_patients,
+               coalesce(results_reviewed, 0) AS results_reviewed, coalesce(published_results, 0) AS published_results,
+               avg_review_hours, avg_publish_hours
+        FROM ord FULL OUTER JOIN rev ON ord.id IS NOT DISTINCT FROM rev.id)
+SELECT b.doctor_id, d.doctor_name, orders_created, unique_patients, results_reviewed, published_results,
+       avg_review_hours, avg_publish_hours
+FROM both_sides b LEFT JOIN doctors d ON b.doctor_id = d.user_id
+"""
+
+NURSE_KPIS_SQL = f"""
+WITH {_RESULTS},
+nurses AS (SELECT user_id, {_DISPLAY} AS staff_name FROM lab_users WHERE starts_with(username, 'nurse')),
+a AS (SELECT performed_by, count(DISTINCT result_id) AS results_performed,
+             {_r2("avg(hours_to_publish)")} AS avg_publish_hours,
+             count(*) FILTER (WHERE lower(flag) = 'critical') AS critical_results,
+             count(*) FILTER (WHERE lower(flag) IN ('abnormal', 'high')) AS abnormal_results FROM cr GROUP BY 1)
+SELECT a.performed_by, n.staff_name, results_performed, avg_publish_hours, critical_results, abnormal_results
+FROM a LEFT JOIN nurses n ON a.performed_by = n.user_id
+"""
+
+TEST_TYPE_KPIS_SQL = f"""
+WITH {_RESULTS}
+SELECT t.name AS test_name, count(DISTINCT cr.result_id) AS result_count,
+       {_pct("count(*) FILTER (WHERE is_published)", "count(*)")} AS published_rate_pct,
+       {_r2("avg(numeric_value)")} AS avg_numeric_value,
+       {_pct("count(*) FILTER (WHERE lower(flag) = 'critical')", "count(*)")} AS critical_rate_pct
+FROM cr LEFT JOIN test_types t ON cr.test_type_id = t.test_type_id
+GROUP BY 1
+"""
+
+BILLING_KPIS_SQL = f"""
+WITH patients AS (SELECT user_id, username, {_DISPLAY} AS display_name FROM lab_users WHERE starts_with(username, 'patient')),
+e AS (SELECT i.invoice_id, coalesce(i.patient_user_id, i.patient_id) AS patient_key, i.total, i.status,
+             (epoch_us(i.paid_at) - epoch_us(i.created_at)) / 86400000000.0 AS days_to_pay, p.display_name AS patient_name
+      FROM lab_invoices i LEFT JOIN patients p ON coalesce(i.patient_user_id, i.patient_id) = p.user_id)
+SELECT patient_key, max(patient_name) AS patient_name, count(DISTINCT invoice_id) AS invoice_count,
+       coalesce(CAST(round_even(sum(CAST(total AS DECIMAL(38,10))), 2) AS DECIMAL(18,2)), 0) AS total_billed,
+       {_r2("avg(days_to_pay)")} AS avg_days_to_pay,
+       count(*) FILTER (WHERE lower(status) = 'paid') AS paid_invoices
+FROM e GROUP BY 1
+"""
+
+ORDERS_BY_MONTH_SQL = """
+SELECT strftime(ordered_at, '%Y-%m') AS order_month, count(DISTINCT order_id) AS orders FROM lab_orders GROUP BY 1
+"""
+
+TOP_DOCTORS_SQL = f"""
+WITH k AS ({DOCTOR_KPIS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY orders_created DESC, results_reviewed DESC, doctor_id NULLS LAST) AS INTEGER)
+         AS rank_pos, doctor_id, doctor_name, orders_created, results_reviewed
+FROM k ORDER BY rank_pos LIMIT 15
+"""
+
+TOP_NURSES_SQL = f"""
+WITH k AS ({NURSE_KPIS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY results_performed DESC, performed_by NULLS LAST) AS INTEGER) AS rank_pos,
+       performed_by, staff_name, results_performed
+FROM k ORDER BY rank_pos LIMIT 15
+"""
+
+CRITICAL_RATE_TOP_TESTS_SQL = f"""
+WITH k AS ({TEST_TYPE_KPIS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY result_count DESC, test_name NULLS LAST) AS INTEGER) AS rank_pos,
+       test_name, result_count, critical_rate_pct
+FROM k ORDER BY rank_pos LIMIT 15
+"""
+
+PUBLISH_SPLIT_SQL = f"""
+WITH {_RESULTS},
+c AS (SELECT count(*) FILTER (WHERE is_published) AS pub, count(*) FILTER (WHERE NOT is_published) AS unpub,
+             count(*) AS n FROM cr)
+SELECT 'Published' AS status, pub AS count FROM c WHERE n > 0
+UNION ALL SELECT 'Not Published', unpub FROM c WHERE n > 0
+"""
+
+# Title case in SQL: upper-case each letter that starts a run of letters.
+INVOICES_BY_STATUS_SQL = r"""
+WITH t AS (
+  SELECT invoice_id,
+         CASE WHEN status IS NULL THEN NULL ELSE array_to_string(list_transform(
+           generate_series(1, length(status)),
+           lambda i: CASE WHEN i = 1 OR NOT regexp_matches(substring(status, i - 1, 1), '^\p{L}$')
+                     THEN upper(substring(status, i, 1)) ELSE lower(substring(status, i, 1)) END), '') END AS status
+  FROM lab_invoices)
+SELECT status, count(DISTINCT invoice_id) AS count FROM t GROUP BY 1
+"""
