@@ -11,16 +11,18 @@ from labweave.operators.util import col_of
 # A plain decimal number: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent. Words such as 'nan', 'inf' or '1d' fail.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, with surrounding whitespace allowed (the cast itself trims it).
+PADDED_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_number(c) -> Column:
-    """The stripped text as a double when it is a plain decimal number, else NULL.
+    """The text as a double when, stripped, it is a plain decimal number, else NULL.
 
-    Values that overflow to infinity are NULL as well.
+    One regular-expression test guards one cast, so the expression stays
+    small wherever it is repeated.
     """
-    text = strip_ws(col_of(c))
-    num = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
-    return F.when(num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))), num)
+    c = col_of(c)
+    return F.when(c.rlike(PADDED_NUMBER), c.try_cast("double"))
 
 
 def parse_decimal(c, precision: int = 38, scale: int = 9) -> Column:

@@ -1,7 +1,7 @@
 """Text cleaning expressions.
 
 Spark's ``trim`` removes spaces only, while lab feeds pad with tabs and
-newlines too, so whitespace is stripped with a regular expression.
+newlines too, so whitespace is stripped with ``btrim`` over all of them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from labweave.operators.util import col_of
 
-_EDGE_WS = r"^\s+|\s+$"
+# Whitespace stripped from both ends: space, tab, newline, return, form feed, vertical tab.
+EDGE_WHITESPACE = " \t\n\r\f\x0b"
 _LETTER = r"\p{L}"
 
 # Key texts that feeds use for "no value"; compared case-sensitively.
@@ -20,7 +21,7 @@ MISSING_KEY_TEXTS = ("", "nan", "None", "null")
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, newlines); NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    return F.btrim(col_of(c), F.lit(EDGE_WHITESPACE))
 
 
 def norm_lower(c) -> Column:

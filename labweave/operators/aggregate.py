@@ -56,14 +56,16 @@ def equal_width_histogram(df: DataFrame, value, bins: int) -> DataFrame:
     collect: one pass finds lo and hi, one pass assigns and counts.
     """
     vals = df.select(col_of(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    bounds = vals.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    bounds = vals.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("b")).scalar()
+    # The subquery is referenced once; its fields travel as columns from here on.
+    staged = vals.select("x", bounds.alias("_b")).select("x", F.col("_b.lo").alias("lo"), F.col("_b.hi").alias("hi"))
+    lo, hi = F.col("lo"), F.col("hi")
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col("x") - lo) / width).cast("int") + 1
-    binned = vals.select(
-        F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).alias("bin")
+    binned = staged.select(
+        F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).alias("bin"), "lo", "hi",
     )
-    counted = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counted = binned.groupBy("bin", "lo", "hi").agg(F.count(F.lit(1)).alias("count"))
     return counted.select(
         F.col("bin").cast("int").alias("bin"),
         F.when(hi == lo, lo).otherwise(lo + (F.col("bin") - 1) * width).alias("bin_start"),
