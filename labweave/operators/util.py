@@ -28,3 +28,19 @@ def select_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Project ``df`` onto the schema: its columns, in order, cast to their types."""
     df = ensure_columns(df, schema)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over all cores when it has fewer partitions.
+
+    For CPU-heavy row work (parsing JSON bodies) on inputs stored in few large
+    row groups, one shuffle of the raw rows lets every core take part. Inputs
+    that are already split finely are left alone, as are streams.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+            return df
+    except Exception:
+        return df
+    return df.repartition(cores, *keys)

@@ -31,9 +31,10 @@ from labweave.session import new_run_dir
 from labweave.sources import read_table
 from labweave.sources.payloads import (
     LOAD_ENVELOPES,
-    field_text,
     flatten_records,
+    named_value,
     normalized_name,
+    normalized_names,
     record_fields,
     unwrap_records,
     usable_key_text,
@@ -87,13 +88,20 @@ AUDIT_COLUMNS = ["run_id", "payload_id", "dataset_name", "row_count", "load_stat
 def load_records(payloads: DataFrame) -> DataFrame:
     """Records of the load reading with their fields and usable key texts.
 
+    ``names``/``values`` hold the fields with stripped, lower-cased names, and
     ``key_texts[i]`` is the usable text of candidate ``KEY_CANDIDATES[i]``.
+    Names are normalised once per record; lookups are array positions.
     """
     recs = unwrap_records(payloads, LOAD_ENVELOPES, keep=PAYLOAD_COLUMNS)
     with_fields = recs.select(*PAYLOAD_COLUMNS, "record_pos", record_fields(F.col("record")).alias("fields"))
-    return with_fields.select(
+    named = with_fields.select(
         *PAYLOAD_COLUMNS, "record_pos", "fields",
-        F.array(*[usable_key_text(field_text(F.col("fields"), c)) for c in KEY_CANDIDATES]).alias("key_texts"),
+        normalized_names(F.col("fields")).alias("names"), F.map_values("fields").alias("values"),
+    )
+    return named.select(
+        *PAYLOAD_COLUMNS, "record_pos", "fields", "names", "values",
+        F.array(*[usable_key_text(named_value(F.col("names"), F.col("values"), c)) for c in KEY_CANDIDATES])
+        .alias("key_texts"),
     )
 
 
@@ -197,8 +205,12 @@ def payload_flat_fields(payloads: DataFrame) -> DataFrame:
 
 # Curated rows --------------------------------------------------------------
 
+def _field(name: str) -> Column:
+    return named_value(F.col("names"), F.col("values"), name)
+
+
 def _curated_value(dataset: str, name: str) -> Column:
-    text = field_text(F.col("fields"), name)
+    text = _field(name)
     if (dataset, name) == ("invoices", "amount"):
         return parse_decimal(text, 38, 9)
     return text
@@ -335,13 +347,13 @@ def typed_invoice_rows(payloads: DataFrame) -> DataFrame:
     collided = name_collisions(recs)
     keyed = recs.withColumn("id", F.col("key_texts")[0]).join(collided, "payload_id", "left_anti")
     keyed = keyed.where(F.col("id").isNotNull())
-    total = parse_decimal(field_text(F.col("fields"), "total"), 38, 9)
+    total = parse_decimal(_field("total"), 38, 9)
     rows = keyed.select(
         "id",
-        norm_lower(field_text(F.col("fields"), "status")).alias("status"),
+        norm_lower(_field("status")).alias("status"),
         F.coalesce(F.round(total, 2).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")).alias("total"),
-        parse_iso_timestamp(field_text(F.col("fields"), "created_at")).alias("created_at"),
-        parse_iso_timestamp(field_text(F.col("fields"), "updated_at")).alias("updated_at"),
+        parse_iso_timestamp(_field("created_at")).alias("created_at"),
+        parse_iso_timestamp(_field("updated_at")).alias("updated_at"),
         F.col("fetched_at").alias("load_ts"), "payload_id", "record_pos",
     )
     return newest_per_key(rows)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labweave.functions.text import MISSING_KEY_TEXTS, strip_ws
+from labweave.operators.util import spread
 
 # Envelope keys, in the order they are tried.
 ANY_ENVELOPES = ("results", "data")
@@ -58,7 +59,7 @@ def unwrap_records(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES
     empty lists and scalars give no rows.
     """
     raw, var = _element_lists(F.col("body"), envelopes)
-    lists = payloads.select(*keep, F.arrays_zip(raw.alias("raw"), var.alias("var")).alias("_els"))
+    lists = spread(payloads, "payload_id").select(*keep, F.arrays_zip(raw.alias("raw"), var.alias("var")).alias("_els"))
     exploded = lists.select(*keep, F.posexplode("_els").alias("record_pos", "_el"))
     objects = exploded.where(F.try_variant_get(F.col("_el.var"), "$", "struct<>").isNotNull())
     return objects.select(*keep, F.col("record_pos").cast("int").alias("record_pos"),
@@ -78,8 +79,18 @@ def normalized_name(name: Column) -> Column:
 def field_text(fields: Column, name: str) -> Column:
     """Text of the first field whose normalised name is ``name``; NULL when
     absent or JSON null."""
-    hits = F.filter(F.map_entries(fields), lambda e: normalized_name(e["key"]) == F.lit(name))
-    return F.try_element_at(hits, F.lit(1)).getField("value")
+    return named_value(normalized_names(fields), F.map_values(fields), name)
+
+
+def normalized_names(fields: Column) -> Column:
+    """The record's field names, stripped and lower-cased, in map order."""
+    return F.transform(F.map_keys(fields), normalized_name)
+
+
+def named_value(names: Column, values: Column, name: str) -> Column:
+    """The value at the first position of ``name`` in ``names`` (aligned arrays)."""
+    pos = F.array_position(names, F.lit(name))
+    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
 
 
 def usable_key_text(text: Column) -> Column:
