@@ -2,6 +2,7 @@
 
 from labweave.functions.numbers import (
     money_sum,
+    parse_id,
     parse_number,
     pct,
     round_half_even,
@@ -38,6 +39,7 @@ __all__ = [
     "norm_upper",
     "null_sentinels",
     "parse_iso_date",
+    "parse_id",
     "parse_iso_timestamp",
     "parse_number",
     "pct",

@@ -55,3 +55,10 @@ def money_sum(c) -> Column:
     """
     exact = F.sum(col_of(c).try_cast("decimal(38,10)"))
     return F.bround(exact, 2).cast("decimal(18,2)")
+
+
+def parse_id(c) -> Column:
+    """Text or number as a nullable integer id: '12', ' 12 ' and 12.0 give 12;
+    fractions, words and blanks give NULL (never truncated)."""
+    as_dec = col_of(c).cast("string").try_cast("decimal(38,6)")
+    return F.when(as_dec == F.floor(as_dec), as_dec.try_cast("long"))

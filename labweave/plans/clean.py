@@ -83,12 +83,24 @@ def test_catalog(test_types: DataFrame) -> DataFrame:
 ROLE_PREFIXES = (("doc", "doctor"), ("nurse", "nurse"), ("patient", "patient"))
 
 
-def staff_roles(users: DataFrame) -> DataFrame:
-    """Accounts whose raw username starts with 'doc', 'nurse' or 'patient', with
-    their ``role_group``; the test is case-sensitive and ignores the role column."""
+ROLE_NAMES = (("DOCTOR", "doctor"), ("NURSE", "nurse"), ("PATIENT", "patient"))
+
+
+def staff_roles(users: DataFrame, by: str = "username") -> DataFrame:
+    """Accounts split into doctors, nurses and patients, with their ``role_group``.
+
+    By default the raw username decides ('doc', 'nurse', 'patient' prefixes,
+    case-sensitive; the role column is ignored). With ``by="role"`` the
+    stripped, upper-cased role column decides instead.
+    """
     group = F.lit(None).cast("string")
-    for prefix, name in reversed(ROLE_PREFIXES):
-        group = F.when(F.col("username").startswith(prefix), F.lit(name)).otherwise(group)
+    if by == "role":
+        role = F.upper(strip_ws("role"))
+        for value, name in reversed(ROLE_NAMES):
+            group = F.when(role == value, F.lit(name)).otherwise(group)
+    else:
+        for prefix, name in reversed(ROLE_PREFIXES):
+            group = F.when(F.col("username").startswith(prefix), F.lit(name)).otherwise(group)
     return users.select(
         "user_id", "username",
         display_name("first_name", "last_name", "username").alias("display_name"),

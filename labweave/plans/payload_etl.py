@@ -60,6 +60,8 @@ DATASETS = tuple(CURATED_FIELDS)
 # Failure names, in the order the checks run.
 CHECKS = ("http_status", "not_json", "no_records", "name_collision", "no_key", "empty_after_cleanup")
 PASSING_MAX_ROWS = 1_000_000
+# Key buckets of a curated table; a load rewrites only the buckets it touches.
+CURATED_BUCKETS = 64
 
 PAYLOAD_COLUMNS = ("payload_id", "dataset", "fetched_at", "http_status")
 
@@ -248,9 +250,10 @@ def curated_state(payloads: DataFrame, dataset: str) -> DataFrame:
 class CuratedStore:
     """The curated tables and the load audit under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = CURATED_BUCKETS):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
         self.curated = {d: SnapshotTable(spark, root, f"{d}_curated", curated_schema(d)) for d in DATASETS}
         self.audit = SnapshotTable(spark, root, "etl_run_audit", AUDIT_SCHEMA)
         self.quarantine = SnapshotTable(spark, root, "quarantine", QUARANTINE_SCHEMA)
@@ -288,11 +291,7 @@ def apply_responses(spark: SparkSession, store: CuratedStore, payloads: DataFram
     if checked.limit(1).count() == 0:
         return 0
     for dataset, table in store.curated.items():
-        new = curated_rows(records, checked, dataset)
-        if new.limit(1).count() == 0:
-            continue
-        merged = newest_per_key(table.read().unionByName(new))
-        table.replace(merged)
+        table.merge_buckets(curated_rows(records, checked, dataset), "id", newest_per_key, store.buckets)
     failed = checked.where(~F.col("passed")).select("payload_id", "failure")
     store.quarantine.append(pending.join(failed, "payload_id", "inner").select(*[f.name for f in QUARANTINE_SCHEMA]))
     last = store.audit.read().agg(F.max("run_id")).first()[0] or 0
@@ -367,8 +366,7 @@ def typed_invoice_load(spark: SparkSession, base_dir: str, store_dir: str | None
     batch = typed_invoice_rows(read_table(spark, base_dir, "api_payloads"))
     if batch.where(F.col("id").isNull()).limit(1).count():
         raise ValueError("typed invoice batch holds a NULL key")
-    if batch.limit(1).count():
-        table.replace(newest_per_key(table.read().unionByName(batch)))
+    table.merge_buckets(batch, "id", newest_per_key, CURATED_BUCKETS)
     return table.read().select(TYPED_INVOICE_COLUMNS)
 
 

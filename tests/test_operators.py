@@ -156,3 +156,58 @@ def test_date_and_age_parsing(spark):
     assert got[0][0] == 1 and got[0][4] == "INPATIENT" and got[0][5] == dt.date(1980, 5, 15) and got[0][9] == 45
     assert got[1][0] == 2 and got[1][5] is None and got[1][6] is None and got[1][9] is None
     assert got[2][0] == 10 and got[2][9] == 0 and got[2][6] is None
+
+
+def test_normalize_columns_and_collision(spark):
+    import pytest
+
+    from labweave.operators.frame import normalize_columns
+    from labweave.plans.errors import ValidationError
+
+    df = spark.createDataFrame([(1, 2)], "` Status` long, Created_At long")
+    assert normalize_columns(df).columns == ["status", "created_at"]
+    with pytest.raises(ValidationError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`Status` long, `status ` long"))
+
+
+def test_parse_id(spark):
+    from labweave.functions import parse_id
+
+    df = spark.createDataFrame([("12",), (" 7 ",), ("1.0",), ("1.5",), ("",), ("nan",), (None,)], "t string")
+    assert [r[0] for r in df.select(parse_id("t")).collect()] == [12, 7, 1, None, None, None, None]
+
+
+def test_resolve_primary_key_and_validation(spark):
+    import pytest
+
+    from labweave.operators.frame import dataset_checks, resolve_primary_key, validate_dataset
+    from labweave.plans.errors import ValidationError
+
+    df = spark.createDataFrame([(None, " 5 "), ("nan", "6")], "id string, order_id string")
+    assert [r["pk_id"] for r in resolve_primary_key(df).collect()] == ["5", "6"]
+    with pytest.raises(ValidationError):
+        resolve_primary_key(spark.createDataFrame([("",), ("None",)], "id string"))
+    checks = {r["check_name"]: r["passed"] for r in dataset_checks(df, "id").collect()}
+    assert checks == {"not_empty": True, "key_present": True, "no_null_key": False}
+    with pytest.raises(ValidationError):
+        validate_dataset(df, "id")
+    validate_dataset(df, "order_id")
+
+
+def test_merge_buckets_rewrites_only_touched_buckets(spark, tmp_path):
+    from labweave.operators.keyed import pick_per_key
+
+    schema = spark.createDataFrame([], "id string, v long").schema
+    t = SnapshotTable(spark, str(tmp_path), "m", schema)
+    t.create_if_absent()
+
+    def newest(df):
+        return pick_per_key(df, ["id"], [F.col("v")], last=True)
+
+    t.merge_buckets(spark.createDataFrame([(str(i), 1) for i in range(40)], schema), "id", newest, buckets=8)
+    first_paths = set(t._head()["paths"])
+    t.merge_buckets(spark.createDataFrame([("3", 5), ("new", 2)], schema), "id", newest, buckets=8)
+    got = {r["id"]: r["v"] for r in t.read().collect()}
+    assert len(got) == 41 and got["3"] == 5 and got["new"] == 2 and got["4"] == 1
+    after = set(t._head()["paths"])
+    assert 0 < len(after - first_paths) <= 2 and len(first_paths & after) >= len(first_paths) - 2

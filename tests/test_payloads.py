@@ -155,3 +155,52 @@ def test_curated_state(spark, base, dataset):
                 assert decimal.Decimal(g) == v, (key, f)
             else:
                 assert g == v, (key, f, g, v)
+
+
+def _iso(text_value):
+    import datetime as dt
+
+    if text_value is None:
+        return None
+    t = text_value.strip()
+    m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2})([T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?))?Z?", t)
+    if not m:
+        return None
+    try:
+        if not m.group(2):
+            return dt.datetime.fromisoformat(m.group(1))
+        frac = (m.group(5) or "")[1:7]
+        base = m.group(1) + " " + m.group(3).split(".")[0]
+        if len(base) == 16:
+            base += ":00"
+        value = dt.datetime.fromisoformat(base)
+        return value.replace(microsecond=int(frac.ljust(6, "0"))) if frac else value
+    except ValueError:
+        return None
+
+
+def test_typed_invoice_load(spark, base):
+    m = model(base)
+    want = {}
+    order = sorted((v["fetched"], pid) for pid, v in m.items()
+                   if v["ds"] == "invoices" and v["status"] == 200 and v["recs"] and v["failure"] != "name_collision")
+    for fetched, pid in order:
+        seen = set()
+        for rec in m[pid]["recs"]:
+            norm = {k.strip().lower(): val for k, val in rec.items()}
+            key = key_of(norm, "id")
+            if key is None or key in seen:
+                continue
+            seen.add(key)
+            total = text(norm.get("total"))
+            amount = (decimal.Decimal(total.strip()) if total is not None and NUMBER.fullmatch(total.strip())
+                      else decimal.Decimal(0))
+            status = text(norm.get("status"))
+            want[key] = (status.strip().lower() if status is not None else None,
+                         amount.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP),
+                         _iso(text(norm.get("created_at"))), _iso(text(norm.get("updated_at"))), fetched)
+    got = {r["id"]: (r["status"], r["total"], r["created_at"], r["updated_at"], r["load_ts"])
+           for r in payload_etl.typed_invoice_load(spark, base).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == want[k], (k, got[k], want[k])
