@@ -33,6 +33,8 @@ from labweave.sources.payloads import (
     LOAD_ENVELOPES,
     flatten_records,
     named_value,
+    payload_elements,
+    records_of,
     normalized_name,
     normalized_names,
     record_fields,
@@ -87,14 +89,20 @@ AUDIT_COLUMNS = ["run_id", "payload_id", "dataset_name", "row_count", "load_stat
 
 # Records and keys ------------------------------------------------------------
 
-def load_records(payloads: DataFrame) -> DataFrame:
+def load_elements(payloads: DataFrame) -> DataFrame:
+    """Per response, the parsed record list of the load reading and ``json_ok``."""
+    return payload_elements(payloads, LOAD_ENVELOPES, keep=PAYLOAD_COLUMNS)
+
+
+def load_records(payloads: DataFrame | None = None, elements: DataFrame | None = None) -> DataFrame:
     """Records of the load reading with their fields and usable key texts.
 
     ``names``/``values`` hold the fields with stripped, lower-cased names, and
     ``key_texts[i]`` is the usable text of candidate ``KEY_CANDIDATES[i]``.
     Names are normalised once per record; lookups are array positions.
     """
-    recs = unwrap_records(payloads, LOAD_ENVELOPES, keep=PAYLOAD_COLUMNS)
+    elements = load_elements(payloads) if elements is None else elements
+    recs = records_of(elements, keep=PAYLOAD_COLUMNS)
     with_fields = recs.select(*PAYLOAD_COLUMNS, "record_pos", record_fields(F.col("record")).alias("fields"))
     named = with_fields.select(
         *PAYLOAD_COLUMNS, "record_pos", "fields",
@@ -156,10 +164,15 @@ def name_collisions(records: DataFrame) -> DataFrame:
     return variants.where(F.col("spellings") > 1).select("payload_id").distinct().withColumn("collides", F.lit(True))
 
 
-def validate_payloads(payloads: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """One row per response with its figures and the first failing check (NULL if it loads)."""
-    records = load_records(payloads) if records is None else records
-    base = payloads.select(*PAYLOAD_COLUMNS, F.try_parse_json("body").isNotNull().alias("json_ok"))
+def validate_payloads(payloads: DataFrame | None = None, records: DataFrame | None = None,
+                      elements: DataFrame | None = None) -> DataFrame:
+    """One row per response with its figures and the first failing check (NULL if it loads).
+
+    Pass ``elements`` (from ``load_elements``) to reuse bodies parsed once.
+    """
+    elements = load_elements(payloads) if elements is None else elements
+    records = load_records(elements=elements) if records is None else records
+    base = elements.select(*PAYLOAD_COLUMNS, "json_ok")
     stats = key_stats(records).drop("dataset", "fetched_at", "http_status")
     joined = base.join(stats, "payload_id", "left").join(name_collisions(records), "payload_id", "left")
     failure = (
@@ -241,8 +254,9 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
 
 def curated_state(payloads: DataFrame, dataset: str) -> DataFrame:
     """The curated table that loading all responses in order leaves behind."""
-    recs = load_records(payloads)
-    return curated_rows(recs, validate_payloads(payloads, recs), dataset)
+    elements = load_elements(payloads)
+    recs = load_records(elements=elements)
+    return curated_rows(recs, validate_payloads(records=recs, elements=elements), dataset)
 
 
 # The audited load job ------------------------------------------------------
@@ -283,9 +297,11 @@ def apply_responses(spark: SparkSession, store: CuratedStore, payloads: DataFram
     audited = store.audit.read().select("payload_id")
     pending = payloads.join(audited, "payload_id", "left_anti")
     stage = f"{store.root}/_stage/{dt.datetime.now():%Y%m%d%H%M%S%f}"
-    load_records(pending).write.parquet(f"{stage}/records")
+    load_elements(pending).write.parquet(f"{stage}/elements")
+    elements = spark.read.parquet(f"{stage}/elements")
+    load_records(elements=elements).write.parquet(f"{stage}/records")
     records = spark.read.parquet(f"{stage}/records")
-    checked = validate_payloads(pending, records)
+    checked = validate_payloads(records=records, elements=elements)
     checked.write.parquet(f"{stage}/validation")
     checked = spark.read.parquet(f"{stage}/validation")
     if checked.limit(1).count() == 0:

@@ -49,6 +49,28 @@ def _element_lists(body: Column, envelopes: Sequence[str]) -> tuple[Column, Colu
     return raw, var
 
 
+def payload_elements(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES,
+                     keep: Sequence[str] = ("payload_id", "dataset")) -> DataFrame:
+    """One row per response: ``keep`` columns, ``json_ok`` and the record list
+    ``elements`` as (raw JSON text, is-object flag) pairs. Bodies are parsed here
+    once; everything after works on the parsed form."""
+    raw, var = _element_lists(F.col("body"), envelopes)
+    elements = F.transform(
+        F.arrays_zip(raw.alias("raw"), var.alias("var")),
+        lambda e: F.struct(e["raw"].alias("raw"),
+                           F.try_variant_get(e["var"], "$", "struct<>").isNotNull().alias("is_object")),
+    )
+    return spread(payloads, "payload_id").select(
+        *keep, F.try_parse_json("body").isNotNull().alias("json_ok"), elements.alias("elements"))
+
+
+def records_of(elements: DataFrame, keep: Sequence[str] = ("payload_id", "dataset")) -> DataFrame:
+    """One row per object element: ``keep`` columns, ``record_pos`` and ``record``."""
+    exploded = elements.select(*keep, F.posexplode("elements").alias("record_pos", "_el"))
+    return exploded.where(F.col("_el.is_object")).select(
+        *keep, F.col("record_pos").cast("int").alias("record_pos"), F.col("_el.raw").alias("record"))
+
+
 def unwrap_records(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES,
                    keep: Sequence[str] = ("payload_id", "dataset")) -> DataFrame:
     """One row per record of every response: ``keep`` columns, ``record_pos``
@@ -58,12 +80,7 @@ def unwrap_records(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES
     first envelope key that holds one, else itself. Bodies that are not JSON,
     empty lists and scalars give no rows.
     """
-    raw, var = _element_lists(F.col("body"), envelopes)
-    lists = spread(payloads, "payload_id").select(*keep, F.arrays_zip(raw.alias("raw"), var.alias("var")).alias("_els"))
-    exploded = lists.select(*keep, F.posexplode("_els").alias("record_pos", "_el"))
-    objects = exploded.where(F.try_variant_get(F.col("_el.var"), "$", "struct<>").isNotNull())
-    return objects.select(*keep, F.col("record_pos").cast("int").alias("record_pos"),
-                          F.col("_el.raw").alias("record"))
+    return records_of(payload_elements(payloads, envelopes, keep), keep)
 
 
 def record_fields(record: Column) -> Column:
