@@ -43,3 +43,46 @@ def test_archive_append_keeps_rows_and_ids_unique(spark, sf001, tmp_path):
     want = eligible.distinct().join(before.select("result_id"), "result_id", "left_anti").count()
     assert new.count() == want
     assert new.where(F.col("archived_at").isNull() | F.col("order_id").isNull()).count() == 0
+
+
+def test_column_roles_match_a_direct_reading(spark, sf001):
+    import os
+
+    import duckdb
+
+    from labweave.plans.profile import run_column_roles
+    from labweave.schemas import TABLES
+
+    date_names = {"date", "created_at", "createdat", "result_date", "timestamp"}
+    value_names = {"value", "result", "measured_value", "lab_value"}
+    series_names = {"test_type", "testtype", "test_name", "testname", "analyte"}
+    number = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    con = duckdb.connect()
+    want = {}
+    for name, schema in TABLES.items():
+        cols = [f.name for f in schema.fields]
+        low = [c.lower() for c in cols]
+        date = next((c for c, lc in zip(cols, low) if lc in date_names), None) or next(
+            (c for c, lc in zip(cols, low) if "date" in lc or "time" in lc), None)
+        series = next((c for c, lc in zip(cols, low) if lc in series_names), None)
+        value = next((c for c, lc in zip(cols, low) if lc in value_names), None)
+        if value is None:
+            path = os.path.join(sf001, f"{name}.parquet")
+            best, best_n = None, 0
+            for f in schema.fields:
+                kind = f.dataType.typeName()
+                if "id" in f.name.lower() or f.name == date or kind not in (
+                        "string", "long", "integer", "double", "decimal", "short", "byte", "float"):
+                    continue
+                if kind == "string":
+                    sql = f"SELECT count(*) FILTER (WHERE regexp_matches({f.name}, '{number}')) FROM '{path}'"
+                else:
+                    sql = f"SELECT count({f.name}) FROM '{path}'"
+                n = con.execute(sql).fetchone()[0]
+                if n > best_n:
+                    best, best_n = f.name, n
+            value = best
+        want[name] = (date, value, series)
+    got = {r["table_name"]: (r["date_column"], r["value_column"], r["series_column"])
+           for r in run_column_roles(spark, sf001).collect()}
+    assert got == want
