@@ -66,5 +66,6 @@ def parse_iso_timestamp(c) -> Column:
 
 def age_years(dob, as_of: dt.date | str) -> Column:
     """Whole years from date of birth to ``as_of``: days / 365.25, truncated toward zero."""
-    days = F.datediff(F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of), col_of(dob))
+    day = as_of if isinstance(as_of, str) else as_of.isoformat()
+    days = F.datediff(F.lit(day).cast("date"), col_of(dob))
     return (days / F.lit(365.25)).cast("int")

@@ -36,7 +36,7 @@ def results_to_archive(results: DataFrame, archived: DataFrame, now: dt.datetime
         F.round(parse_number("value").try_cast("decimal(38,10)"), 2).try_cast("decimal(10,2)").alias("value"),
         "unit", "flag", "performed_at",
         F.col("doctor_reviewed_by").cast("string").alias("doctor_reviewed_by"),
-        F.lit(now).cast("timestamp_ntz").alias("archived_at"),
+        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("archived_at"),
     )
     new = candidates.join(archived_ids, candidates["result_id"] == archived_ids["_a_id"], "left_anti")
     rest = [c for c in new.columns if c != "result_id"]

@@ -317,7 +317,7 @@ def apply_responses(spark: SparkSession, store: CuratedStore, payloads: DataFram
         F.when(F.col("passed"), F.col("own_rows_after")).otherwise(F.lit(0)).cast("int").alias("row_count"),
         F.when(F.col("passed"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("load_status"),
         F.when(~F.col("passed"), F.concat(F.lit("failed check: "), F.col("failure"))).alias("error_message"),
-        F.lit(load_time).cast("timestamp_ntz").alias("created_at"),
+        F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
     ))
     return checked.count()
 

@@ -43,6 +43,9 @@ def test_archive_append_keeps_rows_and_ids_unique(spark, sf001, tmp_path):
     want = eligible.distinct().join(before.select("result_id"), "result_id", "left_anti").count()
     assert new.count() == want
     assert new.where(F.col("archived_at").isNull() | F.col("order_id").isNull()).count() == 0
+    import datetime as dt
+
+    assert {r[0] for r in new.select("archived_at").distinct().collect()} == {dt.datetime(2026, 3, 1)}
 
 
 def test_column_roles_match_a_direct_reading(spark, sf001):
