@@ -77,3 +77,29 @@ def assign_ids(df: DataFrame, order_by: str | Sequence[str], start: int = 1, id_
     numbered = tagged.join(F.broadcast(offsets), on="_part", how="inner")
     new_id = (F.col("_before") + F.col("_pos") + F.lit(start)).cast("long")
     return numbered.withColumn(id_name, new_id).drop("_mid", "_part", "_pos", "_before")
+
+
+def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, *, block: int = 4096,
+              name: str = "prior_max") -> DataFrame:
+    """Add ``name``: the largest ``value`` among rows of the same ``keys`` whose
+    integral ``order`` is strictly smaller (NULL if there is none); ``order``
+    must not be NULL.
+
+    A window over each key would put a key's whole history in one task, so the
+    order axis is cut into blocks of ``block`` consecutive order values: the
+    maximum per key and block is an aggregation (combined map-side), a key's
+    earlier blocks are a window over at most one row per block, and only the
+    rows of one key and one block are ever ordered together.
+    """
+    keys = list(keys)
+    blk = F.floor(F.col(order) / F.lit(block)).cast("long")
+    tagged = df.withColumn("_blk", blk)
+    per_block = tagged.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    block_prefix = per_block.select(*keys, "_blk", F.max("_bmax").over(earlier_blocks).alias("_before_blk"))
+    earlier_rows = Window.partitionBy(*keys, "_blk").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    inside = tagged.withColumn("_in_blk", F.max(value).over(earlier_rows))
+    # Both sides carry the same keys; NULL keys match NULL keys as one group.
+    cond = [inside[k].eqNullSafe(block_prefix[k]) for k in keys] + [inside["_blk"].eqNullSafe(block_prefix["_blk"])]
+    joined = inside.join(block_prefix, cond, "left").select(inside["*"], block_prefix["_before_blk"])
+    return joined.withColumn(name, F.greatest("_before_blk", "_in_blk")).drop("_blk", "_in_blk", "_before_blk")

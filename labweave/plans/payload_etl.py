@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from labweave.functions import norm_lower, parse_iso_timestamp
 from labweave.functions.numbers import parse_decimal
 from labweave.operators.joins import bounded_broadcast
-from labweave.operators.keyed import assign_ids, pick_per_key
+from labweave.operators.keyed import assign_ids, pick_per_key, prior_max
 from labweave.operators.tables import SnapshotTable
 from labweave.session import new_run_dir
 from labweave.sources import read_table
@@ -259,6 +259,43 @@ def curated_state(payloads: DataFrame, dataset: str) -> DataFrame:
     return curated_rows(recs, validate_payloads(records=recs, elements=elements), dataset)
 
 
+def payload_lateness(payloads: DataFrame) -> DataFrame:
+    """Per dataset: how many loadable responses arrived out of fetch order, and
+    which of their keys a load in arrival order would have set back.
+
+    ``payload_id`` numbers responses in the order they landed. A loadable
+    response is late when an earlier-landed loadable response of its dataset
+    was fetched after it. A late response's key is set back when an
+    earlier-landed response already carried the same key from a later fetch:
+    loading in arrival order would replace the newer record with an older one,
+    which is why the curated load orders by fetch time instead.
+    """
+    elements = load_elements(payloads)
+    recs = load_records(elements=elements)
+    checked = validate_payloads(records=recs, elements=elements).where(F.col("passed"))
+    responses = prior_max(checked.select("payload_id", "dataset", "fetched_at"), ["dataset"], "payload_id",
+                          "fetched_at", name="fetched_before")
+    per_response = responses.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("loaded_responses"),
+        F.count_if(F.col("fetched_before") > F.col("fetched_at")).alias("late_responses"),
+    )
+    key_index = checked.select("payload_id", F.col("own_key_index").alias("_key_index"))
+    keyed = recs.join(bounded_broadcast(key_index, PASSING_MAX_ROWS), "payload_id", "inner").select(
+        "dataset", F.element_at("key_texts", F.col("_key_index") + 1).alias("id"), "payload_id", "fetched_at")
+    # A key repeated inside one response counts once for that response.
+    pairs = keyed.where(F.col("id").isNotNull()).distinct()
+    set_back = prior_max(pairs, ["dataset", "id"], "payload_id", "fetched_at", name="fetched_before").where(
+        F.col("fetched_before") > F.col("fetched_at"))
+    per_key = set_back.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("set_back_records"), F.count_distinct("id").alias("set_back_keys"))
+    out = per_response.join(per_key, "dataset", "left")
+    return out.select(
+        "dataset", F.col("loaded_responses").cast("long"), F.col("late_responses").cast("long"),
+        F.coalesce("set_back_records", F.lit(0)).cast("long").alias("set_back_records"),
+        F.coalesce("set_back_keys", F.lit(0)).cast("long").alias("set_back_keys"),
+    )
+
+
 # The audited load job ------------------------------------------------------
 
 class CuratedStore:
@@ -432,3 +469,7 @@ def run_invoices_curated(spark, base_dir):
 def run_results_curated(spark, base_dir):
     return curated_table_after_load(spark, base_dir, "results").select(
         "id", *CURATED_FIELDS["results"], "load_ts")
+
+
+def run_payload_lateness(spark, base_dir):
+    return payload_lateness(_p(spark, base_dir))

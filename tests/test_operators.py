@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from labweave.functions import parse_number, round_half_even, title_case
 from labweave.operators.aggregate import equal_width_histogram
 from labweave.operators.dml import delete_where, update_where
-from labweave.operators.keyed import assign_ids, pick_per_key, upsert
+from labweave.operators.keyed import assign_ids, pick_per_key, prior_max, upsert
 from labweave.operators.rules import ANALYTE_RULES
 from labweave.operators.tables import SnapshotTable
 from labweave.plans.clean import clean_users, staff_roles
@@ -211,3 +211,23 @@ def test_merge_buckets_rewrites_only_touched_buckets(spark, tmp_path):
     assert len(got) == 41 and got["3"] == 5 and got["new"] == 2 and got["4"] == 1
     after = set(t._head()["paths"])
     assert 0 < len(after - first_paths) <= 2 and len(first_paths & after) >= len(first_paths) - 2
+
+
+def test_prior_max_matches_brute_force_across_blocks(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for order in range(400):
+        # Key "hot" holds about a third of all rows; equal orders repeat within a key.
+        key = "hot" if rnd.random() < 0.35 else rnd.choice(["a", "b", "c", None])
+        for _ in range(rnd.choice([1, 1, 2])):
+            value = rnd.choice([None, rnd.randint(0, 50)])
+            rows.append((key, order, value, len(rows)))
+    df = spark.createDataFrame(rows, "k string, o long, v long, rid long")
+    got = {r["rid"]: r["prior_max"] for r in prior_max(df, ["k"], "o", "v", block=16).collect()}
+    want = {}
+    for k, o, _, rid in rows:
+        earlier = [v for k2, o2, v, _ in rows if k2 == k and o2 < o and v is not None]
+        want[rid] = max(earlier) if earlier else None
+    assert got == want
+

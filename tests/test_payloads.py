@@ -204,3 +204,26 @@ def test_typed_invoice_load(spark, base):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == want[k], (k, got[k], want[k])
+
+
+def test_lateness_against_arrival_order(spark, base):
+    m = model(base)
+    want = {}
+    for ds in {v["ds"] for v in m.values() if v["failure"] is None}:
+        loaded = sorted(pid for pid, v in m.items() if v["ds"] == ds and v["failure"] is None)
+        late, pairs, keys = 0, 0, set()
+        for i, pid in enumerate(loaded):
+            f = m[pid]["fetched"]
+            earlier = [m[q] for q in loaded[:i]]
+            if f is not None and any(e["fetched"] is not None and e["fetched"] > f for e in earlier):
+                late += 1
+            for key in {k for k in m[pid]["own"][1] if k is not None}:
+                if f is not None and any(e["fetched"] is not None and e["fetched"] > f
+                                         and key in e["own"][1] for e in earlier):
+                    pairs += 1
+                    keys.add(key)
+        want[ds] = (len(loaded), late, pairs, len(keys))
+    got = {r["dataset"]: (r["loaded_responses"], r["late_responses"], r["set_back_records"], r["set_back_keys"])
+           for r in payload_etl.run_payload_lateness(spark, base).collect()}
+    assert got == want
+
