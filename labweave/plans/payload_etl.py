@@ -27,7 +27,7 @@ from labweave.functions.numbers import parse_decimal
 from labweave.operators.joins import bounded_broadcast
 from labweave.operators.keyed import assign_ids, pick_per_key, prior_max
 from labweave.operators.tables import SnapshotTable
-from labweave.session import new_run_dir
+from labweave.session import new_run_dir, shared_dir
 from labweave.sources import read_table
 from labweave.sources.payloads import (
     LOAD_ENVELOPES,
@@ -270,8 +270,11 @@ def payload_lateness(payloads: DataFrame) -> DataFrame:
     loading in arrival order would replace the newer record with an older one,
     which is why the curated load orders by fetch time instead.
     """
-    elements = load_elements(payloads)
-    recs = load_records(elements=elements)
+    # Bodies are parsed once: the records feed both the checks and the keys, so
+    # they are checkpointed (in spark.checkpoint.dir) rather than parsed per branch.
+    shared_dir(payloads.sparkSession)
+    elements = load_elements(payloads).checkpoint()
+    recs = load_records(elements=elements).checkpoint()
     checked = validate_payloads(records=recs, elements=elements).where(F.col("passed"))
     responses = prior_max(checked.select("payload_id", "dataset", "fetched_at"), ["dataset"], "payload_id",
                           "fetched_at", name="fetched_before")
