@@ -19,10 +19,11 @@ def parse_number(c) -> Column:
     """The text as a double when, stripped, it is a plain decimal number, else NULL.
 
     One regular-expression test guards one cast, so the expression stays
-    small wherever it is repeated.
+    small wherever it is repeated. A number too large for a double is NULL.
     """
     c = col_of(c)
-    return F.when(c.rlike(PADDED_NUMBER), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(PADDED_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def parse_decimal(c, precision: int = 38, scale: int = 9) -> Column:

@@ -20,27 +20,20 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
-# NULL-key rows are spread over this many salt values in shuffled left joins.
-NULL_KEY_SALTS = 1024
-
-
 def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, *,
                 broadcast_max_rows: int | None = None) -> DataFrame:
     """Left join of ``df`` to a lookup keyed by ``right_key`` (plain equality).
 
     The lookup's key column is dropped from the output. With a broadcast bound,
     a lookup of checked size is broadcast. Otherwise the join shuffles on the
-    key plus a salt that is 0 on both sides for real keys and, for rows whose
-    key is NULL (which can match nothing), a hash of the row: shuffled on the
-    key alone they would all land in one task.
+    key's text, and a row whose key is NULL, which can match nothing, has a hash
+    of itself there: by the bare key all such rows would land in one task.
     """
     if broadcast_max_rows is not None:
         side = bounded_broadcast(lookup, broadcast_max_rows)
         joined = df.join(side, df[left_key] == side[right_key], "left")
         return joined.drop(side[right_key])
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_salt", F.when(F.col(left_key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SALTS)))
-                           .otherwise(F.lit(0)).cast("int"))
-    side = lookup.withColumn("_lookup_salt", F.lit(0))
-    cond = (salted[left_key] == side[right_key]) & (salted["_salt"] == side["_lookup_salt"])
-    return salted.join(side, cond, "left").drop(side[right_key], "_salt", "_lookup_salt")
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
+    spread = df.withColumn("_key", F.coalesce(F.col(left_key).cast("string"), F.concat(F.lit("null-"), row_hash)))
+    side = lookup.withColumn("_lookup_key", F.col(right_key).cast("string"))
+    return spread.join(side, spread["_key"] == side["_lookup_key"], "left").drop(side[right_key], "_key", "_lookup_key")

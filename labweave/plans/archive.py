@@ -52,8 +52,8 @@ def archive_new_results(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_run_dir(spark, "archive")
     table = SnapshotTable(spark, out_dir, "archived_results", ARCHIVED_RESULTS)
-    if table.create_if_absent():
-        table.append(read_table(spark, base_dir, "archived_results"))
+    if not table.exists():
+        table.replace(read_table(spark, base_dir, "archived_results"))
     current = table.read()
     rows = results_to_archive(read_table(spark, base_dir, "lab_results"), current, now)
     bad = rows.where(" OR ".join(f"{c} IS NULL" for c in ARCHIVE_NOT_NULL)).limit(1).count()

@@ -77,8 +77,8 @@ def lab_series(df: DataFrame) -> DataFrame:
     """Clean numeric series of a results-like table using its inferred roles.
 
     Rows without a numeric value are dropped. Each row keeps its series label
-    (NULL when the table has one series), its time (parsed when text; NULL
-    when the table has no date column) and its value; rows are sorted by
+    (NULL when the table has one series), its time (parsed when text; the first
+    timestamp when no column is named like a date, NULL when there is none) and its value; rows are sorted by
     series, then time, then the table's first column, by a distributed sort.
     Fails when no value column can be found.
     """
@@ -86,7 +86,8 @@ def lab_series(df: DataFrame) -> DataFrame:
     value_col = roles["value_column"]
     if value_col is None:
         raise ValueError("no value column found")
-    date_col, series_col = roles["date_column"], roles["series_column"]
+    timestamps = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
+    date_col, series_col = roles["date_column"] or next(iter(timestamps), None), roles["series_column"]
     first = df.columns[0]
     if date_col is None:
         ts = F.lit(None).cast("timestamp_ntz")

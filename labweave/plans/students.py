@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from labweave.operators.dml import add_columns, delete_where, drop_columns, update_where
 from labweave.operators.keyed import assign_ids
 from labweave.operators.tables import SnapshotTable
+from labweave.schemas import TABLES
 from labweave.session import new_run_dir
 from labweave.sources import read_table
 
@@ -88,8 +89,9 @@ def _working_copy(spark: SparkSession, base_dir: str, job: str, out_dir: str | N
                   schema: T.StructType = BASE_SCHEMA) -> SnapshotTable:
     out_dir = out_dir or new_run_dir(spark, job)
     table = SnapshotTable(spark, out_dir, "students", schema)
-    if table.create_if_absent():
-        table.append(read_table(spark, base_dir, "students").select(*[f.name for f in schema.fields]))
+    if not table.exists():
+        # created and filled in one commit: a run stopped before it starts anew
+        table.replace(read_table(spark, base_dir, "students").select(*[f.name for f in schema.fields]))
     return table
 
 
@@ -102,7 +104,7 @@ def students_dml_script(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def students_schema_migration(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create if absent, add gpa and enrollment_year when missing, then drop them."""
-    table = _working_copy(spark, base_dir, "students_migration", out_dir)
+    table = _working_copy(spark, base_dir, "students_migration", out_dir, TABLES["students"])
     widened = add_columns(table.read(), OPTIONAL_FIELDS)
     table.alter_schema(widened.schema, widened)
     narrowed = drop_columns(table.read(), [f.name for f in OPTIONAL_FIELDS])
@@ -117,9 +119,8 @@ def students_renumbered(spark: SparkSession, base_dir: str, out_dir: str | None
     renumbered = assign_ids(current, "id", start=1, id_name="new_id").select(
         "new_id", F.col("id").alias("old_id"), "name", "lastname", "age", "grade", "major")
     staged = SnapshotTable(spark, table.location + "_staged", "renumbered", renumbered.schema)
-    staged.append(renumbered)
-    table.truncate()
-    table.append(staged.read().select(F.col("new_id").alias("id"), "name", "lastname", "age", "grade", "major"))
+    staged.replace(renumbered)
+    table.replace(staged.read().select(F.col("new_id").alias("id"), "name", "lastname", "age", "grade", "major"))
     return staged.read()
 
 
