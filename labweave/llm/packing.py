@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 from labweave.llm.scratch import Scratch
 from labweave.llm.words import slices, texts_of
 
-CACHED_WORDS = 500_000
+#: A task's word cache starts anew at this size.
+CACHED_WORDS = 1_000_000
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -77,9 +78,11 @@ def _token_bytes(texts: list[bytes], specification: str) -> Iterator[bytes]:
     tokenizer, known = _tokenizer(specification)
     lists = [text.split() for text in texts]
     words = set(chain.from_iterable(lists))
-    if len(known) + len(words) > CACHED_WORDS:
+    new = words - known.keys()
+    if len(known) + len(new) > CACHED_WORDS:
         known.clear()
-    new = [word for word in words if word not in known]
+        new = words
+    new = list(new)
     for word, encoded in zip(new, tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False), strict=True):
         known[word] = b"".join(token.to_bytes(4, "little") for token in encoded.ids)
     for each in lists:
