@@ -18,11 +18,16 @@ from labweave.llm.substring_dedup import remove_repeats
 LEAST_LANGUAGE_SCORE = 0.5
 
 
+def only(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``, which is written first so that Spark knows its size when it joins."""
+    listed = Scratch(documents.sparkSession, "kept-ids").keep(ids.select("doc_id").distinct(), "ids")
+    return documents.join(listed, "doc_id", "left_semi").select(documents.columns)
+
+
 def known_language(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised."""
     found = identify_languages(documents, documents.where(~held_out()))
-    sure = found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("doc_id").distinct()
-    return documents.join(sure, "doc_id", "left_semi").select(documents.columns)
+    return only(documents, found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
 
 
 def good_quality(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +37,7 @@ def good_quality(spark: SparkSession, documents: DataFrame, sf_dir: str) -> Data
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    first = jaccard_components(documents, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(documents.columns)
+    return only(documents, jaccard_components(documents, width=5, percent=80).where("doc_id = component_id"))
 
 
 def without_repeats(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 The shingle domain is cut into parts by a hash. Two sets that differ in at most ``k`` shingles differ in at most one of
 them in some first-level part, so of the three subparts there two agree whole: a set's signatures are the hashes of each
 two subparts of each first-level part, and alike sets share one. ``k`` depends on the sizes, so sets are compared within
-size bands. Documents that share signatures form candidate groups, in which all pairs are compared exactly.
+size bands. Documents that share signatures form candidate groups. In these, short sketches rule out most pairs
+without losing any that is alike, and what they leave is compared exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +25,15 @@ from labweave.llm.words import WordHashes, hash_words, mix, slices, texts_of, wi
 #: Each size band reaches to this many times its start.
 BAND = 1.5
 #: A block of compared documents holds so many shingles at most (one document at least).
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 1_000_000
+#: A smaller document counts as so many shingles there, since the comparison has a cell for each two documents.
+LEAST_WEIGHT = 500
+#: Shingles of so many documents or fewer are counted pair by pair, others by a matrix product.
+FEW = 32
+#: Bits of a sketch: each is the parity of the shingles that hash to it, so sketches differ in no more bits than their sets in shingles.
+SKETCH_BITS = 2048
+#: So many sketches are compared at once.
+BLOCK_SKETCHES = 4000
 _CACHE = WordHashes()
 _U = np.uint64
 
@@ -79,14 +88,16 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
         keys = [int(mix(one.sum(dtype=_U, keepdims=True) + _U(len(one))).view(np.int64)[0]) if len(one) else None for one in sets]
         found = [signatures(one, percent).view(np.int64) if len(one) else one.view(np.int64) for one in sets]
         ends = np.cumsum([0, *map(len, found)])
+        sketches = [np.packbits(np.bincount((one >> _U(53)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes() for one in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(batch.schema.get_field_index("doc_id")),
                 pa.array([len(one) for one in sets], pa.int64()),
                 pa.array(keys, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found))),
+                pa.array(sketches, pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "set_key", "signatures"],
+            names=["doc_id", "n_shingles", "set_key", "signatures", "sketch"],
         )
 
 
@@ -95,28 +106,62 @@ def alike_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     count, sizes = len(sets), np.array([len(one) for one in sets], dtype=np.int64)
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(count), sizes)
-    shared = seen[column] > 1
-    row, column = row[shared], (np.cumsum(seen > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+
+    def entries(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = wanted[column]
+        places = (np.cumsum(wanted) - 1)[column[chosen]]
+        order = np.argsort(places, kind="stable")
+        return row[chosen][order], places[order]
+
     common = np.zeros((count, count), dtype=np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        low, high = np.searchsorted(column, [start, start + 4096])
+    rows, places = entries((seen > 1) & (seen <= FEW))
+    for step in range(1, FEW):
+        same = places[step:] == places[:-step]
+        if not same.any():
+            break
+        common += np.bincount(rows[:-step][same] * count + rows[step:][same], minlength=count * count).reshape(count, count)
+    common = common + common.T
+    rows, places = entries(seen > FEW)
+    for start in range(0, int(places[-1]) + 1 if len(places) else 0, 4096):
+        low, high = np.searchsorted(places, [start, start + 4096])
         held = np.zeros((count, 4096), dtype=np.float32)
-        held[row[low:high], column[low:high] - start] = 1
+        held[rows[low:high], places[low:high] - start] = 1
         common += held @ held.T
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    return first_reached(linked)
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first one that links reach from it."""
+    count = len(linked)
     np.fill_diagonal(linked, True)
-    roots = np.arange(count)
+    roots = np.arange(count, dtype=np.int32)
     while True:
-        least = np.where(linked, roots[None, :], count).min(axis=1)
+        least = np.where(linked, roots[None, :], np.int32(count)).min(axis=1)
         least = least[least]
         if (least == roots).all():
             return roots
         roots = least
 
 
+def _compare_sketches(table: pa.Table, percent: int) -> pa.Table:
+    """Tie the sets that can be alike by their sizes and sketches."""
+    table = table.combine_chunks().sort_by("node")
+    ids, sizes = table.column("node").to_numpy(), table.column("n_shingles").to_numpy()
+    packed = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+    bits = np.unpackbits(packed, axis=1).astype(np.float32)
+    ones = bits.sum(axis=1)
+    linked = np.empty((len(ids), len(ids)), dtype=bool)
+    for start in range(0, len(ids), 512):
+        some = slice(start, start + 512)
+        differ = ones[some, None] + ones[None, :] - 2 * (bits[some] @ bits.T)
+        linked[some] = differ * (100 + percent) <= (sizes[some, None] + sizes[None, :]) * (100 - percent)
+    roots = first_reached(linked)
+    tied = roots != np.arange(len(roots))
+    return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
+
+
 def _compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     table = table.combine_chunks().sort_by("doc_id")
     ids = table.column("doc_id").to_numpy()
@@ -126,6 +171,19 @@ def _compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
 
 
+def _by_size(components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``sets`` (``node``, ``n_shingles``) in a component, with ``group``: all that can be alike meet in one.
+
+    Sets are grouped with those between the same two powers of two, and with the next smaller ones if they can be alike.
+    """
+    heads = components.select("component").distinct().select(F.col("component").alias("node"), "component")
+    power = F.length(F.bin("n_shingles"))
+    reaches = F.col("n_shingles") * percent <= 100 * (F.pow(F.lit(2), power - 1).cast("long") - 1)
+    powers = F.when(reaches, F.array(power, power - 1)).otherwise(F.array(power))
+    members = components.unionByName(heads).join(sets, "node").withColumn("power", F.explode(powers))
+    return members.withColumn("group", F.struct("component", "power")).drop("component", "power")
+
+
 def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Tie documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -140,31 +198,41 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     scratch = Scratch(documents.sparkSession, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = scratch.keep(
-        documents.mapInArrow(partial(_describe, width=width, percent=percent), "doc_id long, n_shingles long, set_key long, signatures array<long>"),
+        documents.mapInArrow(partial(_describe, width=width, percent=percent), "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary"),
         "described",
     )
     # one document stands for all with the same set
     known = described.where("doc_id is not null and set_key is not null")
     classes = scratch.keep(
-        known.groupBy("set_key", "n_shingles").agg(F.min_by("signatures", "doc_id").alias("signatures"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
-        "classes",
+        known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes"
     )
-    signed = classes.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("signature", "b")
-    candidates = connected_components(signed.join(shared, "signature").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), scratch, "candidates")
-    heads = candidates.select("component").distinct().select(F.col("component").alias("node"), "component")
-    grouped = candidates.unionByName(heads).join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = pair_blocks(grouped, "component", "node", "n_shingles", BLOCK_SHINGLES).select(F.col("node").alias("doc_id"), "component", "block")
+    signed = known.join(classes, ["set_key", "n_shingles", "doc_id"], "left_semi").select("doc_id", F.explode("signatures").alias("signature"))
+    # most signatures occur once, so they are counted without their documents first
+    repeated = scratch.keep(signed.groupBy("signature").count().where("count > 1").select("signature"), "repeated")
+    shared = scratch.keep(signed.join(repeated, "signature"), "shared")
+    sketches = known.join(classes, ["set_key", "n_shingles", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    sketches = scratch.keep(sketches, "sketches")
+    sets = scratch.keep(described.drop("signatures", "sketch"), "sets")
+    scratch.drop("described", "repeated")
+    first = shared.groupBy("signature").agg(F.min("doc_id").alias("b"))
+    candidates = connected_components(shared.join(first, "signature").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), scratch, "candidates")
+    scratch.drop("shared")
+    grouped = _by_size(candidates, sketches, percent).withColumn("weight", F.lit(1))
+    near = pair_blocks(grouped, "group", "node", "weight", BLOCK_SKETCHES).groupBy("group", "block")
+    near = near.applyInArrow(lambda table: _compare_sketches(table, percent), "a long, b long")
+    near = connected_components(near, scratch, "near")
+    grouped = _by_size(near, sketches.drop("sketch"), percent).withColumn("weight", F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    blocks = pair_blocks(grouped, "group", "node", "weight", BLOCK_SHINGLES).select(F.col("node").alias("doc_id"), "group", "block")
     texts = documents.where("doc_id is not null and text is not null").join(blocks, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, width, percent)
 
-    links = texts.groupBy("component", "block").applyInArrow(compare, "a long, b long")
+    links = texts.groupBy("group", "block").applyInArrow(compare, "a long, b long")
     tied = connected_components(links, scratch, "links")
     ends = classes.join(tied.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     found = scratch.keep(ends.where("copies > 1 or component is not null").select("set_key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "found")
-    return described.join(found, ["set_key", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(found, ["set_key", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def run_jaccard_components(spark, sf_dir: str) -> DataFrame:
