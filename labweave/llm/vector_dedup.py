@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labweave.llm.blocks import pair_blocks
 from labweave.llm.components import connected_components
+from labweave.llm.jaccard_join import first_reached
 from labweave.llm.scratch import Scratch
 
 TREES = 6
@@ -95,7 +96,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(table: pa.Table, similarity: float) -> pa.Table:
-    """For each member of a block: how many vectors it links to that no earlier leaf or block counts, and a link on."""
+    """For each member of a block: how many vectors it links to that no earlier leaf or block counts, and the first member that links reach."""
     table = table.combine_chunks().sort_by("vec_id")
     count, block = table.num_rows, table.column("block")[0].as_py()
     ids, copies, part = (table.column(name).to_numpy() for name in ("vec_id", "copies", "part"))
@@ -108,16 +109,20 @@ def _links(table: pa.Table, similarity: float) -> pa.Table:
         before[row, [places[leaf] for leaf in own if leaf < here]] = 1
     # two members of one part meet in each block of that part; one of them counts the pair
     counts_within = (block[0] == 0) & ((part == block[1]) | (part == 0) & (block[1] <= 1))
-    found, root = np.zeros(count, dtype=np.int64), np.arange(count)
+    found, links = np.zeros(count, dtype=np.int64), np.zeros((count, count), dtype=bool)
     for start in range(0, count, 512):
         rows = slice(start, start + 512)
         linked = vectors[rows] @ vectors.T >= similarity
         linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
-        root[rows] = np.minimum(root[rows], np.where(linked, np.arange(count), count).min(axis=1))
+        links[rows] = linked
         fresh = (part[rows, None] != part) | counts_within[rows, None]
         found[rows] = (linked & fresh & (before[rows] @ before.T == 0)) @ copies
-    linked = root != np.arange(count)
-    keep = linked | (found > 0)
+    root, some = np.arange(count), np.flatnonzero(links.any(axis=1) | links.any(axis=0))
+    if len(some):
+        links = links[np.ix_(some, some)]
+        # rounding can differ between the two places of a pair
+        root[some] = some[first_reached(links | links.T)]
+    keep = (root != np.arange(count)) | (found > 0)
     return pa.table({"a": ids[keep], "b": ids[root[keep]], "n": found[keep]})
 
 

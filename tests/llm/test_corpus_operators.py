@@ -208,6 +208,13 @@ def test_vector_links_match_all_pairs(spark):
     assert got == {k: (links[k], root[k], root[k] == k) for k in root} | {k: (0, k, True) for k in range(900, 905)}
 
 
+def test_vectors_that_only_a_later_one_ties_share_a_component(spark):
+    angles = {1: 0.0, 2: 0.6, 3: 0.3, 4: 2.0}  # 3 lies between 1 and 2, which are too far apart to link
+    rows = [(k, [float(np.cos(angle)), float(np.sin(angle))]) for k, angle in angles.items()]
+    got = {row["vec_id"]: tuple(row)[1:] for row in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {1: (1, 1, True), 2: (1, 1, False), 3: (2, 1, False), 4: (0, 4, True)}
+
+
 def test_quality_measures_and_boilerplate(spark, documents):
     got = {row["doc_id"]: row for row in judge_documents(documents).collect()}
     for k, text in enumerate(made_texts()):
