@@ -25,10 +25,10 @@ TREES = 6
 SAMPLE_VECTORS = 20_000
 #: A leaf is split while it is likely to hold more vectors than this, and holds enough of the sample for a median.
 LEAF_VECTORS, LEAF_SAMPLE = 400, 16
-#: Vectors this near to a split, in standard deviations of the projection, go to both sides.
+#: Vectors this near to a split, in standard deviations of the projection, go to both sides; in a dense part, more do.
 SPILL = 0.15
-#: A split that leaves more than this share on one side ends the branch: the vectors there are too alike to part.
-MOST_KEPT = 0.75
+#: Directions tried for each split; the one that leaves the fewest pairs to compare is taken.
+DIRECTIONS = 8
 #: Members of a leaf that are compared in one task at most; larger leaves are compared part by part.
 BLOCK_VECTORS = 4_000
 
@@ -42,19 +42,31 @@ class Split:
     high: Split | int
 
 
-def grow_forest(sample: np.ndarray, total: int, seed: int = 11) -> list[Split | int]:
-    """Trees over unit vectors, of which ``sample`` stands for ``total``. Leaves are numbered across all trees."""
+def grow_forest(sample: np.ndarray, total: int, similarity: float = 0.95, seed: int = 11) -> list[Split | int]:
+    """Trees over unit vectors, of which ``sample`` stands for ``total``. Leaves are numbered across all trees.
+
+    The overlap of the two sides is never narrower than the usual projected distance of two vectors that just link, so a
+    split parts few of them even within a large group of near copies. Where that leaves no fewer pairs to compare than
+    before the split, as in such a group, the branch ends and the group stays whole.
+    """
     random, leaves = np.random.default_rng(seed), iter(range(1 << 31))
+    # the distance of two such unit vectors is the standard deviation of their distance along a random direction
+    reach = float(np.sqrt(max(0.0, 2 - 2 * similarity)))
 
     def grow(part: np.ndarray) -> Split | int:
         if len(part) * total <= LEAF_VECTORS * len(sample) or len(part) < 2 * LEAF_SAMPLE:
             return next(leaves)
-        direction = random.standard_normal(part.shape[1])
-        places = part @ direction
-        middle, margin = float(np.median(places)), SPILL * float(places.std())
-        low, high = places < middle + margin, places >= middle - margin
-        if max(low.sum(), high.sum()) > MOST_KEPT * len(part):
+        fewest, best = float(len(part)) ** 2, None
+        for direction in random.standard_normal((DIRECTIONS, part.shape[1])):
+            places = part @ direction
+            middle, margin = float(np.median(places)), max(SPILL * float(places.std()), reach / 2)
+            low, high = places < middle + margin, places >= middle - margin
+            pairs = float(low.sum()) ** 2 + float(high.sum()) ** 2
+            if pairs < fewest:
+                fewest, best = pairs, (direction, middle, margin, low, high)
+        if best is None:
             return next(leaves)
+        direction, middle, margin, low, high = best
         return Split(direction, middle, margin, grow(part[low]), grow(part[high]))
 
     return [grow(sample) for _ in range(TREES)]
@@ -147,7 +159,7 @@ def link_vectors(embeddings: DataFrame, similarity: float = 0.95) -> DataFrame:
     classes = scratch.keep(classes.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "classes")
     sample = classes.orderBy("key", "key_rest").limit(SAMPLE_VECTORS).select("vector").toArrow().column("vector").combine_chunks()
     sample = sample.chunk(0) if isinstance(sample, pa.ChunkedArray) else sample
-    forest = spark.sparkContext.broadcast(grow_forest(unit(_matrix(sample)), classes.count()))
+    forest = spark.sparkContext.broadcast(grow_forest(unit(_matrix(sample)), classes.count(), similarity))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

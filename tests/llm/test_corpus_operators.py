@@ -21,7 +21,7 @@ from labweave.llm.packing import pack_documents, plan_slots
 from labweave.llm.quality_rules import apply_rules, judge_documents
 from labweave.llm.substring_dedup import remove_repeats
 from labweave.llm.url_filter import RULES, judge_urls
-from labweave.llm.vector_dedup import link_vectors
+from labweave.llm.vector_dedup import find_leaves, grow_forest, link_vectors, unit
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, source string, component string, block string, part string, host string, row string, n_chars long"
@@ -215,6 +215,20 @@ def test_vectors_that_only_a_later_one_ties_share_a_component(spark):
     assert got == {1: (1, 1, True), 2: (1, 1, False), 3: (2, 1, False), 4: (0, 4, True)}
 
 
+@pytest.mark.parametrize("cosine", [0.955, 0.97])
+def test_links_within_a_large_loose_group_meet_in_a_leaf(cosine):
+    rng = np.random.default_rng(5)
+    vectors = unit(rng.normal(size=(20_000, 64)))
+    group = vectors[:6_000] = unit(vectors[0] + rng.normal(size=(6_000, 64)) * np.sqrt((1 / cosine - 1) / 64))
+    met = np.zeros((1_000, 6_000), dtype=bool)
+    for tree in grow_forest(vectors, len(vectors)):
+        for _, rows in find_leaves(tree, group):
+            met[np.ix_(rows[rows < 1_000], rows)] = True
+    linked = group[:1_000] @ group.T >= 0.95
+    assert linked.sum() > 1_000_000
+    assert met[linked].mean() > 0.99
+
+
 def test_quality_measures_and_boilerplate(spark, documents):
     got = {row["doc_id"]: row for row in judge_documents(documents).collect()}
     for k, text in enumerate(made_texts()):
