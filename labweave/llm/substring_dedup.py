@@ -140,9 +140,10 @@ def remove_repeats(documents: DataFrame, span: int = 50) -> DataFrame:
     anchors = scratch.keep(anchors.where("holder < last").select("anchor", "contested"), "anchors")
     shared = scratch.keep(blocks.join(anchors, "anchor"), "shared")
     whole = _repeated(shared.drop("contested"), scratch, "whole").select("doc_id", "text_key", "first", "windows")
-    # where a factor may end inside a block: the first holder of each such block looks its windows up
-    ends = shared.where("contested").groupBy("anchor", "block").agg(F.min(F.struct("doc_id", "text_key", "first", "windows")).alias("at"))
-    ends = ends.select("at.doc_id", "at.text_key", F.struct("anchor", "at.first", "at.windows").alias("part"))
+    # where a factor may end inside a block: the first holder of each such block looks its windows up, at all places of the block
+    ends = shared.where("contested").drop("contested")
+    holders = ends.groupBy("anchor", "block").agg(F.min("doc_id").alias("doc_id"))
+    ends = ends.join(holders, ["doc_id", "anchor", "block"], "left_semi").select("doc_id", "text_key", F.struct("anchor", "first", "windows").alias("part"))
     ends = ends.groupBy("doc_id", "text_key").agg(F.collect_list("part").alias("parts"))
     window_type = "doc_id long, text_key long, anchor long, block long, first int"
     windows = keyed.join(ends, ["doc_id", "text_key"]).mapInArrow(lambda batches: _windows(batches, span), window_type)

@@ -99,6 +99,15 @@ def test_remove_repeats_matches_window_lookup(documents):
     assert removed > 500
 
 
+def test_passages_go_from_all_places_of_a_document_that_repeats_itself(spark):
+    rng, rows = random.Random(8), []
+    for k in range(0, 40, 2):
+        passage, between = ([f"{name}{k}x{rng.randrange(10**6)}" for _ in range(100)] for name in "pb")
+        rows += [(k, " ".join(passage[:70])), (k + 1, " ".join(passage + between + passage))]
+    got = {row["doc_id"]: row["n_removed"] for row in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: 140 * (k % 2) for k in range(40)}
+
+
 def test_merge_automaton_encodes_like_the_library_and_decodes_back():
     path = tokenizer_file("byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
