@@ -1,6 +1,6 @@
 """Judge documents by their words and by how much of them is boilerplate of their host.
 
-Normalised lines are hashed and their documents counted per host. Lines in too many of a host's documents are removed, but
+Normalised lines are hashed and their documents counted per host. Lines in too many different documents of a host are removed, but
 for the first document that holds them, and a document that loses most of its text is rejected. Everything is column
 expressions and SQL operators.
 """
@@ -16,8 +16,8 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: A text needs so many words, and at most this percentage of them in repeated windows of three words.
 LEAST_WORDS, MOST_REPEATED = 50, 50
-#: A line is boilerplate if more than this many documents of a host hold it, and more than this share of them.
-LINE_DOCUMENTS, LINE_SHARE = 10, 0.1
+#: A line is boilerplate if more than this many different texts of a host hold it, however large the host is.
+LINE_DOCUMENTS = 10
 #: A document is depleted if less than this share of the characters of its different lines is left.
 LEAST_LEFT = 0.3
 
@@ -81,10 +81,9 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     host = F.coalesce("source", F.lit("")).alias("host")
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", host, "text", F.xxhash64("text").alias("text_key"))
     measured = Scratch(documents.sparkSession, "quality").keep(measure_texts(rows).drop("text"), "measured")
-    lines = measured.select("row", "doc_id", "host", F.explode("lines").alias("line")).select("row", "doc_id", "host", "line.*")
-    counted = lines.groupBy("host", "hash").agg(F.count("*").alias("held"), F.min("doc_id").alias("first_holder")).where(F.col("held") > LINE_DOCUMENTS)
-    sizes = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    common = counted.join(sizes, "host").where(F.col("held") > LINE_SHARE * F.col("documents")).select("host", "hash", "first_holder")
+    lines = measured.select("row", "doc_id", "text_key", "host", F.explode("lines").alias("line")).select("row", "doc_id", "text_key", "host", "line.*")
+    counted = lines.groupBy("host", "hash").agg(F.count_distinct("text_key").alias("held"), F.min("doc_id").alias("first_holder"))
+    common = counted.where(F.col("held") > LINE_DOCUMENTS).drop("held")
     removed = lines.join(common, ["host", "hash"]).where(~F.col("doc_id").eqNullSafe(F.col("first_holder")))
     removed = removed.groupBy("row").agg(F.sum("chars").alias("gone"), F.collect_list("hash").alias("removed_lines"))
     all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line["chars"])

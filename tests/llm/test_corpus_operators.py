@@ -255,6 +255,13 @@ def test_quality_measures_and_boilerplate(spark, documents):
     assert kept[5]["n_chars"] == len(kept[5]["text"])
 
 
+def test_boilerplate_is_found_on_large_hosts(spark):
+    rows = [(k, " ".join(f"u{k}x{i}" for i in range(60)) + ("\nShared line" if k % 25 == 0 else ""), "h") for k in range(500)]
+    rows += [(k, "\n".join(f"v{i}" for i in range(60)), "h") for k in range(500, 520)]  # copies of one text don't make its lines boilerplate
+    got = {row["doc_id"]: row["removed_lines"] for row in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert sorted(k for k, lines in got.items() if lines) == list(range(25, 500, 25))
+
+
 def test_licenses_are_found_and_inherited(spark):
     rows = [
         (1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b.c", "int x;"), (3, "p/a/c.c", "// Licensed under the Apache License, Version 2.0\nint y;"),
