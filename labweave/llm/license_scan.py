@@ -1,7 +1,8 @@
-"""Find the licence of every source file by TF-IDF similarity to templates, or from the nearest directory above it.
+"""Find the licence of every source file by the TF-IDF weight of known wordings, or from the nearest directory above it.
 
-Notices are compared with the templates as sparse term vectors. A file without a notice of its own inherits from the
-nearest ancestor directory that holds a licence file. Everything is column expressions and SQL operators.
+A notice has a licence if it holds nearly all the weight of one of its wordings; names, years and other words around it don't
+count against it, however rare they are. A file without a notice of its own inherits from the nearest ancestor directory that
+holds a licence file. Everything is column expressions and SQL operators.
 """
 
 from __future__ import annotations
@@ -11,21 +12,25 @@ from pyspark.sql import functions as F
 
 from labweave.llm.scratch import Scratch
 
-#: Licence name to the wordings of its usual notices.
+#: Licence name to the wordings of its usual notices, and to the titles and first sentences of its full text.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "BSD-3-Clause": ["Licensed under the BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under the Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
+    "GPL-2.0": ["GNU General Public License, version 2"],
+    "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "BSD-3-Clause": ["BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 #: A line that belongs to a notice has one of these.
 NOTICE = r"(?i)licen[cs]e|copyright|redistribution|permission is hereby|source code form"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([.][a-z]+)?$"
-#: The cosine from which a notice counts as that of a template.
-SIMILARITY = 0.5
+#: The share of a wording's weight from which a notice counts as that of its licence.
+SIMILARITY = 0.8
 
 
 def terms(text: Column | str) -> Column:
@@ -36,35 +41,34 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES)
     """The licence of each file.
 
     ``files`` has ``file_id``, ``path`` (parts joined by ``/``) and ``text``; other columns are ignored. Returns ``file_id``,
-    ``path``, ``license``, ``similarity`` (of the own notice) and ``inherited_from``, the directory whose licence file
-    decides where the file has no notice of its own. All three are null where nothing is found. Null texts have no notice and
+    ``path``, ``license``, ``similarity`` (the share of the wording's weight that the own notice holds) and ``inherited_from``, the directory whose licence file
+    decides where the file has no notice of its own. Of several licences, the first one named counts. All three are null where nothing is found. Null texts have no notice and
     null paths inherit nothing. Repeated rows come back as often as they came.
     """
     spark = files.sparkSession
-    notice = F.array_join(F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE)), " ")
+    lines = F.split("text", "\n")
+    # notices are wrapped, so each line is read with the next one
+    wrapped = F.transform(lines, lambda line, at: F.when(line.rlike(NOTICE), terms(F.concat_ws(" ", line, F.get(lines, at + 1)))))
+    notices = F.when(F.col("text").rlike(NOTICE), F.filter(wrapped, lambda found: found.isNotNull()))
     folder = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
-    scanned = files.select(F.monotonically_increasing_id().alias("row"), "file_id", "path", folder.alias("folder"), F.when(notice != "", terms(notice)).alias("terms"))
+    scanned = files.select(F.monotonically_increasing_id().alias("row"), "file_id", "path", folder.alias("folder"), notices.alias("notices"))
     scanned = Scratch(spark, "licenses").keep(scanned, "scanned")
-    notices = scanned.where("terms is not null")
-    # the templates' vocabulary is small; a term outside it weighs as much as one that no other notice holds
-    wordings = [(f"{name}#{k}", wording) for name, known in templates.items() for k, wording in enumerate(known)]
-    words = spark.createDataFrame(wordings, "license string, wording string").select("license", F.explode(terms("wording")).alias("term"))
-    words = words.groupBy("license", "term").agg(F.count("*").alias("uses"))
+    notices = scanned.select("row", F.posexplode("notices").alias("at", "terms")).select("row", "at", F.array_distinct("terms").alias("terms"))
+    wordings = [(name, f"{name}#{k}", wording) for name, known in templates.items() for k, wording in enumerate(known)]
+    words = spark.createDataFrame(wordings, "license string, template string, wording string").select("license", "template", F.explode(F.array_distinct(terms("wording"))).alias("term"))
     total = notices.agg(F.count("*").alias("notices"))
-    seen = notices.select(F.explode(F.array_distinct("terms")).alias("term")).join(F.broadcast(words.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("held"))
-    rare = F.log(1 + F.col("notices"))
-    weight = F.log(1 + F.col("notices") / F.greatest(F.coalesce("held", F.lit(1)), F.lit(1)))
+    used = notices.select("row", "at", F.explode("terms").alias("term"))
+    seen = used.join(F.broadcast(words.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("held"))
+    weight = F.log(1 + F.col("notices") / F.coalesce("held", F.lit(1))) ** 2
     weighted = words.join(F.broadcast(seen), "term", "left").crossJoin(F.broadcast(total)).withColumn("weight", weight)
-    norms = weighted.groupBy("license").agg(F.sqrt(F.sum((F.col("uses") * F.col("weight")) ** 2)).alias("norm"))
-    weighted = weighted.join(F.broadcast(norms), "license")
-    by_term = weighted.groupBy("term").agg(F.first("weight").alias("weight"), F.collect_list(F.struct("license", (F.col("uses") * F.col("weight") / F.col("norm")).alias("share"))).alias("templates"))
-    used = notices.select("row", F.explode("terms").alias("term")).groupBy("row", "term").agg(F.count("*").alias("uses"))
-    used = used.join(F.broadcast(by_term), "term", "left").crossJoin(F.broadcast(total)).withColumn("part", F.col("uses") * F.coalesce("weight", rare))
-    lengths = used.groupBy("row").agg(F.sqrt(F.sum(F.col("part") ** 2)).alias("length"))
-    matches = used.select("row", "part", F.explode("templates").alias("template")).groupBy("row", "template.license").agg(F.sum(F.col("part") * F.col("template.share")).alias("dot"))
-    best = matches.groupBy("row").agg(F.max(F.struct("dot", "license")).alias("best")).join(lengths, "row")
-    own = best.select("row", F.substring_index("best.license", "#", 1).alias("own"), F.least(F.lit(1.0), F.col("best.dot") / F.col("length")).alias("similarity"))
-    judged = scanned.drop("terms").join(own.where(F.col("similarity") >= SIMILARITY), "row", "left")
+    whole = weighted.groupBy("template").agg(F.sum("weight").alias("whole"))
+    weighted = weighted.join(F.broadcast(whole), "template").select("term", "license", "template", "weight", "whole")
+    matches = used.join(F.broadcast(weighted), "term").groupBy("row", "at", "license", "template").agg(F.sum("weight").alias("weight"), F.first("whole").alias("whole"))
+    # rounded, so that the order of a sum decides no tie
+    matches = matches.withColumn("similarity", F.round(F.col("weight") / F.col("whole"), 9)).where(F.col("similarity") >= SIMILARITY)
+    best = matches.groupBy("row").agg(F.max(F.struct(-F.col("at"), "weight", "similarity", "license")).alias("best"))
+    own = best.select("row", F.col("best.license").alias("own"), "best.similarity")
+    judged = scanned.drop("notices").join(own, "row", "left")
     # a licence file decides for its directory and all below it that have none
     holders = judged.where(F.col("own").isNotNull() & F.col("path").rlike(LICENSE_FILE)).groupBy("folder").agg(F.max(F.struct("similarity", "own")).getField("own").alias("given"))
     parts = F.split("folder", "/")

@@ -271,6 +271,22 @@ def test_licenses_are_found_and_inherited(spark):
     assert got == {1: ("MIT", None), 2: ("MIT", "p"), 3: ("Apache-2.0", None), 4: (None, None), 5: (None, None), 6: ("CC-BY-NC-4.0", None), 7: ("CC-BY-NC-4.0", "p/e")}
 
 
+def test_licenses_are_found_among_many_notices_and_in_full_texts(spark):
+    # names and notices are made up for the test
+    own = {
+        "// Copyright 2020 Jane Doe\n// Released under the MIT License by Jane Doe and friends": "MIT",
+        "MIT License\n\nCopyright (c) 2021 Jane Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "MIT",
+        "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n use the GNU Lesser General Public License, version 3\ninstead": "GPL-3.0",
+        "  Apache License\n  Version 2.0, January 2004\n TERMS AND CONDITIONS": "Apache-2.0",
+        "Copyright Jane Doe\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted": "BSD-3-Clause",
+        "This work is licensed under our company license": None,
+    }
+    usual = ["Released under the MIT License.", "Licensed under CC BY 4.0.", "Licensed under the BSD License", "Copyright Some One"]
+    rows = [(k, f"d/{k}", text) for k, text in enumerate([*own, *usual * 500])]
+    got = {row["file_id"]: row["license"] for row in scan_licenses(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert [got[k] for k in range(len(own))] == list(own.values())
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     empty = documents.where("false").selectExpr("*", "'en' as lang")
     byte_file, word_file = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
