@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from labweave.llm.words import mix, slices, texts_of
 
 FEATURE_BITS = 16
-#: Feature hashing reads so many bytes of a word, half from each end of longer words.
+#: Longer words are labelled in pieces of so many bytes, so that all of a text counts in scripts without spaces too.
 WORD_BYTES = 24
 #: Words of a text are labelled in sequences of this length, so that many sequences advance together.
 SEQUENCE = 256
@@ -37,12 +37,18 @@ class Model:
     transitions: np.ndarray  # languages x languages
 
 
+def split_words(text: bytes) -> list[bytes]:
+    """The words of a text, those of more than ``WORD_BYTES`` cut into consecutive pieces."""
+    words = text.split()
+    if max(map(len, words), default=0) <= WORD_BYTES:
+        return words
+    return [word[start : start + WORD_BYTES] for word in words for start in range(0, len(word), WORD_BYTES)]
+
+
 def word_features(words: list[bytes]) -> np.ndarray:
-    """Hashed features, a row for each word; places that a short word doesn't fill share feature 0."""
-    half = WORD_BYTES // 2
-    cut = [word if len(word) <= WORD_BYTES else word[:half] + word[-half:] for word in words]
-    size = np.array([len(word) for word in cut], dtype=np.int64)
-    signs = np.frombuffer(b"".join(word.ljust(WORD_BYTES, b"\0") for word in cut), dtype=np.uint8).reshape(-1, WORD_BYTES).astype(_U)
+    """Hashed features, a row for each word of ``split_words``; places that a short word doesn't fill share feature 0."""
+    size = np.array([len(word) for word in words], dtype=np.int64)
+    signs = np.frombuffer(b"".join(word.ljust(WORD_BYTES, b"\0") for word in words), dtype=np.uint8).reshape(-1, WORD_BYTES).astype(_U)
     columns = [np.arange(WORD_BYTES)]
     row = np.arange(len(words))[:, None]
 
@@ -99,7 +105,7 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 400, seed: int = 7)
     languages = tuple(sorted(set(labels)))
     kinds = len(languages)
     weights, transitions = np.zeros((1 << FEATURE_BITS, kinds)), np.zeros((kinds, kinds))
-    lists = [(text.split()[:SAMPLE_WORDS], languages.index(label)) for text, label in zip(texts, labels, strict=True) if text.split()]
+    lists = [(split_words(text)[:SAMPLE_WORDS], languages.index(label)) for text, label in zip(texts, labels, strict=True) if text.split()]
     if kinds < 2 or not lists:
         return Model(languages, weights.astype(np.float32), transitions)
     random = np.random.default_rng(seed)
@@ -132,7 +138,7 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 400, seed: int = 7)
 
 def label_texts(texts: list[bytes], model: Model, known: dict[bytes, int], table: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language and its mean probability for each text; ``known`` and ``table`` hold the scores of words seen before."""
-    lists = [text.split() for text in texts]
+    lists = [split_words(text) for text in texts]
     distinct = set().union(*lists)
     if len(known) + len(distinct) > CACHED_WORDS:
         known.clear()

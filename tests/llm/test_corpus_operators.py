@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from labweave.llm.jaccard_join import jaccard_components
-from labweave.llm.language_id import identify_languages
+from labweave.llm.language_id import fit, identify_languages, label_texts
 from labweave.llm.license_scan import scan_licenses
 from labweave.llm.main_text import extract_main_text
 from labweave.llm.merge_automaton import MergeAutomaton, encode_documents
@@ -181,6 +181,15 @@ def test_languages_are_recognised_on_unseen_text(spark):
     assert all(found[k] == Counter(["und"]) for k in (900, 901, 902))
 
 
+def test_all_of_a_text_without_spaces_counts():
+    rng = random.Random(6)
+    parts = {"aa": ["ka", "tor", "min", "ush"], "bb": ["ble", "sch", "ein", "oo"]}  # two made-up languages
+    made = {lang: ["".join(rng.choices(own, k=60)).encode() for _ in range(100)] for lang, own in parts.items()}
+    model = fit(made["aa"] + made["bb"], ["aa"] * 100 + ["bb"] * 100)
+    mixed = [made["aa"][k][:24] + made["bb"][k] + made["aa"][k][-24:] for k in range(20)]
+    assert label_texts(mixed, model, {}, np.empty((0, 2), dtype=np.float32))[0] == ["bb"] * 20
+
+
 def test_url_rules_and_addresses(spark):
     urls = ["http://A.Example.NET/en/x?q#f", "https://example.net/de/1", "http://x.org/fr/", "http://notexample.com/de/", "http://sub.example.com/de/y", None, "no address"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
