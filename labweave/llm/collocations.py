@@ -1,11 +1,11 @@
 """Mine phrases whose words occur together more often than their parts would suggest, per language.
 
-Texts are mined in shards. A shard reports every phrase that reaches its share of half the support; the reports of all shards
-tell which phrases may reach the support at all, and only those are counted, exactly and over all texts.
+Texts are mined in shards. A shard reports every phrase that reaches a tenth of its share of the support; the reports of all
+shards tell which phrases may reach the support at all, and only those are counted, exactly and over all texts.
 
-Why none is missed: a phrase that a shard with share ``p`` does not report occurs there at most ``support * p / 2`` times,
-so at most half the support goes unreported. What the shards report beyond such hidden occurrences therefore adds up to at
-least half the support for every frequent phrase.
+Why none is missed: a phrase that a shard with share ``p`` does not report occurs there at most ``support * p / 10`` times,
+so at most a tenth of the support goes unreported. What the shards report beyond such hidden occurrences therefore adds up to
+at least nine tenths of the support for every frequent phrase.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ LOWER = bytes(range(256)).lower()
 #: Candidates are marked in a table of so many bits. It has this size at any size of the input: when it fills up, more
 #: phrases are counted in vain, but none is lost.
 MARKS = 1 << 27
+#: Shards report phrases by so many bits of their hashes. Phrases that share them are taken for one, which only adds candidates.
+REPORTED_BITS = np.uint64((1 << 36) - 1)
+#: A shard may hide so many tenths of its share of the support.
+HIDDEN_TENTHS = 1
 #: The best phrases of a language are first chosen within so many parts of it.
 RANKED_PARTS = 64
 
@@ -93,15 +97,15 @@ def mine(texts: DataFrame, lengths: range, support: int, size: int, marks: Broad
         for shard, _, share in shards(batches, size):
             if marks:
                 shard.keep_pairs(marks.value)
-            hidden = max(0, int(support * share / 2) - 1)
+            hidden = max(0, int(HIDDEN_TENTHS * support * share / 10) - 1)
             for length, hashes, _ in shard.phrases(lengths.stop - 1):
                 if length in lengths:
-                    found, counts = np.unique(hashes, return_counts=True)
+                    found, counts = np.unique(hashes & REPORTED_BITS, return_counts=True)
                     reported = counts > hidden
                     yield pa.RecordBatch.from_arrays([pa.array(found[reported].view(np.int64)), pa.array(counts[reported] - hidden)], names=["phrase", "surplus"])
 
     reports = texts.mapInArrow(report, "phrase long, surplus long")
-    return reports.groupBy("phrase").agg(F.sum("surplus").alias("surplus")).where(2 * F.col("surplus") >= support).select("phrase")
+    return reports.groupBy("phrase").agg(F.sum("surplus").alias("surplus")).where(10 * F.col("surplus") >= (10 - HIDDEN_TENTHS) * support).select("phrase")
 
 
 def mark(candidates: DataFrame) -> np.ndarray:

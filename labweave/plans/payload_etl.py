@@ -33,11 +33,9 @@ from labweave.sources.payloads import (
     LOAD_ENVELOPES,
     flatten_records,
     named_value,
-    payload_elements,
-    records_of,
     normalized_name,
     normalized_names,
-    record_fields,
+    parse_bodies,
     unwrap_records,
     usable_key_text,
 )
@@ -64,6 +62,8 @@ CHECKS = ("http_status", "not_json", "no_records", "name_collision", "no_key", "
 PASSING_MAX_ROWS = 1_000_000
 # Key buckets of a curated table; a load rewrites only the buckets it touches.
 CURATED_BUCKETS = 64
+# An audited error is cut to so many characters.
+ERROR_CHARS = 1000
 
 PAYLOAD_COLUMNS = ("payload_id", "dataset", "fetched_at", "http_status")
 
@@ -90,8 +90,8 @@ AUDIT_COLUMNS = ["run_id", "payload_id", "dataset_name", "row_count", "load_stat
 # Records and keys ------------------------------------------------------------
 
 def load_elements(payloads: DataFrame) -> DataFrame:
-    """Per response, the parsed record list of the load reading and ``json_ok``."""
-    return payload_elements(payloads, LOAD_ENVELOPES, keep=PAYLOAD_COLUMNS)
+    """The responses with ``json_ok``, and their records in the load reading."""
+    return parse_bodies(payloads, LOAD_ENVELOPES, keep=PAYLOAD_COLUMNS).drop("record")
 
 
 def load_records(payloads: DataFrame | None = None, elements: DataFrame | None = None) -> DataFrame:
@@ -102,17 +102,10 @@ def load_records(payloads: DataFrame | None = None, elements: DataFrame | None =
     Names are normalised once per record; lookups are array positions.
     """
     elements = load_elements(payloads) if elements is None else elements
-    recs = records_of(elements, keep=PAYLOAD_COLUMNS)
-    with_fields = recs.select(*PAYLOAD_COLUMNS, "record_pos", record_fields(F.col("record")).alias("fields"))
-    named = with_fields.select(
-        *PAYLOAD_COLUMNS, "record_pos", "fields",
-        normalized_names(F.col("fields")).alias("names"), F.map_values("fields").alias("values"),
-    )
-    return named.select(
-        *PAYLOAD_COLUMNS, "record_pos", "fields", "names", "values",
-        F.array(*[usable_key_text(named_value(F.col("names"), F.col("values"), c)) for c in KEY_CANDIDATES])
-        .alias("key_texts"),
-    )
+    named = elements.where("record_pos IS NOT NULL").select(
+        *PAYLOAD_COLUMNS, "record_pos", "spelled", normalized_names(F.col("spelled")).alias("names"), "values")
+    return named.withColumn("key_texts", F.array(
+        *[usable_key_text(named_value(F.col("names"), F.col("values"), c)) for c in KEY_CANDIDATES]))
 
 
 def _allowed(dataset: Column, cand: Column) -> Column:
@@ -158,7 +151,7 @@ def key_stats(records: DataFrame) -> DataFrame:
 
 def name_collisions(records: DataFrame) -> DataFrame:
     """Responses in which two field names become equal once stripped and lower-cased."""
-    names = records.select("payload_id", F.explode(F.map_keys("fields")).alias("name"))
+    names = records.select("payload_id", F.explode("spelled").alias("name"))
     variants = names.groupBy("payload_id", normalized_name(F.col("name")).alias("norm")).agg(
         F.count_distinct("name").alias("spellings"))
     return variants.where(F.col("spellings") > 1).select("payload_id").distinct().withColumn("collides", F.lit(True))
@@ -172,7 +165,7 @@ def validate_payloads(payloads: DataFrame | None = None, records: DataFrame | No
     """
     elements = load_elements(payloads) if elements is None else elements
     records = load_records(elements=elements) if records is None else records
-    base = elements.select(*PAYLOAD_COLUMNS, "json_ok")
+    base = elements.where("record_pos IS NULL").select(*PAYLOAD_COLUMNS, "json_ok")
     stats = key_stats(records).drop("dataset", "fetched_at", "http_status")
     joined = base.join(stats, "payload_id", "left").join(name_collisions(records), "payload_id", "left")
     failure = (
@@ -231,15 +224,18 @@ def _curated_value(dataset: str, name: str) -> Column:
     return text
 
 
+def keyed_records(records: DataFrame, validation: DataFrame) -> DataFrame:
+    """The records of passing responses that have a usable key, with it as ``id``."""
+    passing = validation.where("passed").select("payload_id", F.col("own_key_index").alias("_key_index"))
+    recs = records.join(bounded_broadcast(passing, PASSING_MAX_ROWS), "payload_id", "inner")
+    return recs.withColumn("id", F.element_at("key_texts", F.col("_key_index") + 1)).where(F.col("id").isNotNull())
+
+
 def curated_rows(records: DataFrame, validation: DataFrame, dataset: str) -> DataFrame:
     """The newest record per key of the dataset's passing responses, in the
     curated table's columns (plus its lineage: payload and record position)."""
-    passing = validation.where(F.col("passed") & (F.col("dataset") == dataset)).select(
-        "payload_id", F.col("own_key_index").alias("_key_index"))
-    recs = records.where(F.col("dataset") == dataset).join(
-        bounded_broadcast(passing, PASSING_MAX_ROWS), "payload_id", "inner")
-    keyed = recs.withColumn("id", F.element_at("key_texts", F.col("_key_index") + 1)).where(F.col("id").isNotNull())
-    rows = keyed.select(
+    of_dataset = F.col("dataset") == dataset
+    rows = keyed_records(records.where(of_dataset), validation.where(of_dataset)).select(
         "id", *[_curated_value(dataset, n).alias(n) for n in CURATED_FIELDS[dataset]],
         F.col("fetched_at").alias("load_ts"), "payload_id", "record_pos",
     )
@@ -270,11 +266,11 @@ def payload_lateness(payloads: DataFrame) -> DataFrame:
     loading in arrival order would replace the newer record with an older one,
     which is why the curated load orders by fetch time instead.
     """
-    # Bodies are parsed once: the records feed both the checks and the keys, so
+    # Bodies are read once: their records feed both the checks and the keys, so
     # they are checkpointed (in spark.checkpoint.dir) rather than parsed per branch.
     shared_dir(payloads.sparkSession)
     elements = load_elements(payloads).checkpoint()
-    recs = load_records(elements=elements).checkpoint()
+    recs = load_records(elements=elements)
     checked = validate_payloads(records=recs, elements=elements).where(F.col("passed"))
     responses = prior_max(checked.select("payload_id", "dataset", "fetched_at"), ["dataset"], "payload_id",
                           "fetched_at", name="fetched_before")
@@ -331,7 +327,9 @@ def apply_responses(spark: SparkSession, store: CuratedStore, payloads: DataFram
 
     Order of writes: curated tables, then quarantine and audit. A stop between
     them leaves responses unaudited, and loading them again changes nothing,
-    since a key only ever takes the row of its newest response.
+    since a key only ever takes the row of its newest response. If a dataset's
+    table can't be written, its responses are audited as failed with the error,
+    and the other datasets load.
     """
     load_time = load_time or dt.datetime.now()
     audited = store.audit.read().select("payload_id")
@@ -339,24 +337,33 @@ def apply_responses(spark: SparkSession, store: CuratedStore, payloads: DataFram
     stage = f"{store.root}/_stage/{dt.datetime.now():%Y%m%d%H%M%S%f}"
     load_elements(pending).write.parquet(f"{stage}/elements")
     elements = spark.read.parquet(f"{stage}/elements")
-    load_records(elements=elements).write.parquet(f"{stage}/records")
-    records = spark.read.parquet(f"{stage}/records")
+    records = load_records(elements=elements)
     checked = validate_payloads(records=records, elements=elements)
     checked.write.parquet(f"{stage}/validation")
     checked = spark.read.parquet(f"{stage}/validation")
     if checked.limit(1).count() == 0:
         return 0
+    broken = {}
     for dataset, table in store.curated.items():
-        table.merge_buckets(curated_rows(records, checked, dataset), "id", newest_per_key, store.buckets)
-    failed = checked.where(~F.col("passed")).select("payload_id", "failure")
+        try:
+            table.merge_buckets(curated_rows(records, checked, dataset), "id", newest_per_key, store.buckets)
+        except Exception as error:  # whatever stops one dataset is audited, and the others load
+            log.exception("loading %s failed", dataset)
+            broken[dataset] = f"table write failed: {type(error).__name__}: {error}"[:ERROR_CHARS]
+    quarantined = store.quarantine.read().select("payload_id")
+    failed = checked.where(~F.col("passed")).select("payload_id", "failure").join(quarantined, "payload_id", "left_anti")
     store.quarantine.append(pending.join(failed, "payload_id", "inner").select(*[f.name for f in QUARANTINE_SCHEMA]))
     last = store.audit.read().agg(F.max("run_id")).first()[0] or 0
+    write_error = F.coalesce(*[F.when(F.col("dataset") == name, F.lit(text)) for name, text in broken.items()], F.lit(None).cast("string"))
+    check_error = F.when(~F.col("passed"), F.concat(F.lit("failed check: "), F.col("failure")))
+    checked = checked.withColumn("error", F.coalesce(check_error, write_error))
+    loaded = F.col("error").isNull()
     numbered = assign_ids(checked, ["fetched_at", "payload_id"], start=last + 1, id_name="run_id")
     store.audit.append(numbered.select(
         "run_id", "payload_id", F.col("dataset").alias("dataset_name"),
-        F.when(F.col("passed"), F.col("own_rows_after")).otherwise(F.lit(0)).cast("int").alias("row_count"),
-        F.when(F.col("passed"), F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("load_status"),
-        F.when(~F.col("passed"), F.concat(F.lit("failed check: "), F.col("failure"))).alias("error_message"),
+        F.when(loaded, F.col("own_rows_after")).otherwise(F.lit(0)).cast("int").alias("row_count"),
+        F.when(loaded, F.lit("SUCCESS")).otherwise(F.lit("FAILED")).alias("load_status"),
+        F.col("error").alias("error_message"),
         F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
     ))
     return checked.count()
@@ -402,11 +409,11 @@ def typed_invoice_rows(payloads: DataFrame) -> DataFrame:
     collided = name_collisions(recs)
     keyed = recs.withColumn("id", F.col("key_texts")[0]).join(collided, "payload_id", "left_anti")
     keyed = keyed.where(F.col("id").isNotNull())
-    total = parse_decimal(_field("total"), 38, 9)
+    total = parse_decimal(_field("total"), 18, 2)  # rounded once, half away from zero
     rows = keyed.select(
         "id",
         norm_lower(_field("status")).alias("status"),
-        F.coalesce(F.round(total, 2).try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")).alias("total"),
+        F.coalesce(total, F.lit(0).cast("decimal(18,2)")).alias("total"),
         parse_iso_timestamp(_field("created_at")).alias("created_at"),
         parse_iso_timestamp(_field("updated_at")).alias("updated_at"),
         F.col("fetched_at").alias("load_ts"), "payload_id", "record_pos",

@@ -1,74 +1,84 @@
 """Landed API responses: unwrap bodies into records and flatten records.
 
-A body is parsed once into a VARIANT for its structure (is it an array, does
-an envelope key hold a list, which elements are objects) and once with
-``from_json`` into text, which keeps every value as written: strings as
-their content, numbers, booleans, arrays and objects as their JSON text.
-Everything runs in the JVM, one response per row, so the work spreads over
-all tasks however the responses are distributed.
+Bodies are read in Python (``json_bodies``), since Spark's JSON functions rewrite
+numbers and give up on very long texts. Each record becomes a row as soon as it is
+read, so neither a long body nor a long list is ever held as a whole tree.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labweave.functions.text import MISSING_KEY_TEXTS, strip_ws
 from labweave.operators.util import spread
+from labweave.sources.json_bodies import DECODER, JsonObject, find_records, read_record, render
 
 # Envelope keys, in the order they are tried.
 ANY_ENVELOPES = ("results", "data")
 # The keyed load only knows the 'data' envelope; any other object is one record.
 LOAD_ENVELOPES = ("data",)
+# Records are passed on in groups of about so many characters.
+GROUP_CHARS = 4_000_000
 
+_PARSED = pa.schema([
+    ("json_ok", pa.bool_()), ("record_pos", pa.int32()), ("record", pa.string()),
+    ("spelled", pa.list_(pa.string())), ("values", pa.list_(pa.string())),
+])
+PARSED_COLUMNS = "json_ok boolean, record_pos int, record string, spelled array<string>, values array<string>"
+
+
+def _utf8(text: str | None) -> str | None:
+    """The text with half surrogate pairs, which JSON escapes can hold, replaced by '?'."""
+    return text if text is None or text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
 
-def _first_char(body: Column) -> Column:
-    return F.regexp_extract(body, r"^\s*(\S)", 1)
-
-
-def _element_lists(body: Column, envelopes: Sequence[str]) -> tuple[Column, Column]:
-    """The record list of a body as (raw texts, variants), aligned by position."""
-    v = F.try_parse_json(body)
-    first = _first_char(body)
-    is_array = v.isNotNull() & (first == "[")
-    is_object = v.isNotNull() & (first == "{")
-    raw = F.when(is_array, F.from_json(body, "array<string>"))
-    var = F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
-    env_raw, env_var = F.array(body), F.array(v)  # a lone object is one record
-    for key in reversed(envelopes):
-        listed = F.try_variant_get(v, f"$.{key}", "array<variant>")
-        env_raw = F.when(listed.isNotNull(), F.from_json(F.get_json_object(body, f"$.{key}"), "array<string>")).otherwise(env_raw)
-        env_var = F.when(listed.isNotNull(), listed).otherwise(env_var)
-    raw = F.when(is_object, env_raw).otherwise(raw)
-    var = F.when(is_object, env_var).otherwise(var)
-    return raw, var
-
-
-def payload_elements(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES,
-                     keep: Sequence[str] = ("payload_id", "dataset")) -> DataFrame:
-    """One row per response: ``keep`` columns, ``json_ok`` and the record list
-    ``elements`` as (raw JSON text, is-object flag) pairs. Bodies are parsed here
-    once; everything after works on the parsed form."""
-    raw, var = _element_lists(F.col("body"), envelopes)
-    elements = F.transform(
-        F.arrays_zip(raw.alias("raw"), var.alias("var")),
-        lambda e: F.struct(e["raw"].alias("raw"),
-                           F.try_variant_get(e["var"], "$", "struct<>").isNotNull().alias("is_object")),
-    )
-    return spread(payloads, "payload_id").select(
-        *keep, F.try_parse_json("body").isNotNull().alias("json_ok"), elements.alias("elements"))
-
-
-def records_of(elements: DataFrame, keep: Sequence[str] = ("payload_id", "dataset")) -> DataFrame:
-    """One row per object element: ``keep`` columns, ``record_pos`` and ``record``."""
-    exploded = elements.select(*keep, F.posexplode("elements").alias("record_pos", "_el"))
-    return exploded.where(F.col("_el.is_object")).select(
-        *keep, F.col("record_pos").cast("int").alias("record_pos"), F.col("_el.raw").alias("record"))
+
+def _body_rows(body: str | None, envelopes: Sequence[str]) -> Iterator[tuple]:
+    found = None if body is None else find_records(body, envelopes)
+    yield found is not None, None, None, None, None
+    for position, start in found or []:
+        record, fields = read_record(body, start)
+        yield None, position, _utf8(record), [_utf8(name) for name in fields], [_utf8(value) for value in fields.values()]
+
+
+def parse_bodies(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES,
+                 keep: Sequence[str] = ("payload_id", "dataset")) -> DataFrame:
+    """The responses and their records, each with the ``keep`` columns of its response.
+
+    A response is a row with ``json_ok``, whether its body is valid JSON, and no
+    ``record_pos``. A record has its index in the list (0 for a lone object), its
+    JSON text, and the names of its fields as spelled beside their texts: strings
+    as their content, other values as JSON text with numbers as written.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = batch.column(len(keep))
+            kept = batch.select(range(len(keep)))
+            for at in range(batch.num_rows):
+                rows, size = [], 0
+                for row in _body_rows(bodies[at].as_py(), envelopes):
+                    rows.append(row)
+                    size += len(row[2] or "")
+                    if size >= GROUP_CHARS:
+                        yield group(kept, at, rows)
+                        rows, size = [], 0
+                if rows:
+                    yield group(kept, at, rows)
+
+    def group(kept: pa.RecordBatch, at: int, rows: list[tuple]) -> pa.RecordBatch:
+        owner = kept.take(pa.array([at] * len(rows), pa.int32()))
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*rows, strict=True), _PARSED, strict=True)]
+        return pa.RecordBatch.from_arrays([*owner.columns, *columns], names=[*keep, *_PARSED.names])
+
+    types = dict(payloads.dtypes)
+    schema = ", ".join([*[f"{name} {types[name]}" for name in keep], PARSED_COLUMNS])
+    return spread(payloads, "payload_id").select(*keep, "body").mapInArrow(read, schema)
 
 
 def unwrap_records(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES,
@@ -80,12 +90,7 @@ def unwrap_records(payloads: DataFrame, envelopes: Sequence[str] = ANY_ENVELOPES
     first envelope key that holds one, else itself. Bodies that are not JSON,
     empty lists and scalars give no rows.
     """
-    return records_of(payload_elements(payloads, envelopes, keep), keep)
-
-
-def record_fields(record: Column) -> Column:
-    """A record's top-level fields as a map from the name as spelled to its text."""
-    return F.from_json(record, "map<string,string>")
+    return parse_bodies(payloads, envelopes, keep).where("record_pos IS NOT NULL").select(*keep, "record_pos", "record")
 
 
 def normalized_name(name: Column) -> Column:
@@ -93,15 +98,9 @@ def normalized_name(name: Column) -> Column:
     return F.lower(strip_ws(name))
 
 
-def field_text(fields: Column, name: str) -> Column:
-    """Text of the first field whose normalised name is ``name``; NULL when
-    absent or JSON null."""
-    return named_value(normalized_names(fields), F.map_values(fields), name)
-
-
-def normalized_names(fields: Column) -> Column:
-    """The record's field names, stripped and lower-cased, in map order."""
-    return F.transform(F.map_keys(fields), normalized_name)
+def normalized_names(spelled: Column) -> Column:
+    """Field names, stripped and lower-cased, in their order."""
+    return F.transform(spelled, normalized_name)
 
 
 def named_value(names: Column, values: Column, name: str) -> Column:
@@ -126,60 +125,31 @@ FLAT_SCHEMA = T.StructType([
 ])
 
 
-class _Number(str):
-    """A JSON number (or constant) kept as the text it was written as."""
-
-
-def _render(value) -> str:
-    if isinstance(value, _Number):
-        return str(value)
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, _Object):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _render(v) for k, v in value) + "}"
-    return "[" + ",".join(_render(v) for v in value) + "]"
-
-
-class _Object(list):
-    """A JSON object as its (name, value) pairs, in written order."""
-
-
-def _parse(text: str):
-    return json.loads(text, object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number,
-                      parse_constant=_Number)
-
-
 def flatten_record_text(text: str) -> list[tuple[str, str]]:
     """(dotted path, leaf JSON text) for every leaf of one JSON object text.
 
     Nested objects are walked; every other value, arrays included, is a leaf.
     An empty nested object gives nothing.
     """
-    parsed = _parse(text)
-    if not isinstance(parsed, _Object):
+    parsed = DECODER.decode(text)
+    if not isinstance(parsed, JsonObject):
         return []
     out = []
     for key, value in parsed:
-        if isinstance(value, _Object):
+        if isinstance(value, JsonObject):
             out.extend(_walk(value, key))
         else:
-            out.append((key, _render(value)))
+            out.append((key, render(value)))
     return out
 
 
-def _walk(obj: _Object, prefix: str):
+def _walk(obj: JsonObject, prefix: str):
     for key, value in obj:
         path = f"{prefix}.{key}"
-        if isinstance(value, _Object):
+        if isinstance(value, JsonObject):
             yield from _walk(value, path)
         else:
-            yield path, _render(value)
+            yield path, render(value)
 
 
 def _flatten_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labweave.plans.payload_etl import DATASETS, CuratedStore, apply_responses
-from labweave.schemas import API_PAYLOADS
+from labweave.schemas import TABLES
 from labweave.session import new_run_dir
 from labweave.sources.tables import table_path
 
 
-def payload_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream with the declared schema.
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table as a stream with its declared schema.
 
     A landing folder is streamed as it is; a table stored as one Parquet file
     is streamed through its parent folder, filtered to that file's name.
     """
-    path = table_path(base_dir, "api_payloads")
-    reader = spark.readStream.schema(API_PAYLOADS)
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.removeprefix("file:")
@@ -47,7 +47,7 @@ def run_stream_load(spark: SparkSession, base_dir: str, store: CuratedStore, *,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         apply_responses(batch.sparkSession, store, batch)
 
-    writer = (payload_stream(spark, base_dir, max_files_per_trigger).writeStream
+    writer = (table_stream(spark, base_dir, "api_payloads", max_files_per_trigger).writeStream
               .foreachBatch(load_batch)
               .option("checkpointLocation", f"{store.root}/_stream_checkpoint"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
