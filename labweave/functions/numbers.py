@@ -63,3 +63,20 @@ def parse_id(c) -> Column:
     fractions, words and blanks give NULL (never truncated)."""
     as_dec = col_of(c).cast("string").try_cast("decimal(38,6)")
     return F.when(as_dec == F.floor(as_dec), as_dec.try_cast("long"))
+
+
+def number_identity(c) -> Column:
+    """A text that is equal exactly for equal numbers: '12', ' 12.0 ' and '1.2e1' give '12.'; NULL unless a plain decimal number."""
+    text = strip_ws(col_of(c))
+    plain = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,9)").cast("string")).otherwise(text)
+    whole = F.ltrim(F.regexp_extract(plain, r"^[+-]?([0-9]*)", 1), F.lit("0"))
+    part = F.rtrim(F.regexp_extract(plain, r"\.([0-9]*)$", 1), F.lit("0"))
+    sign = F.when(plain.startswith("-") & (F.concat(whole, part) != ""), "-").otherwise("")
+    return F.when(text.rlike(PLAIN_NUMBER), F.concat(sign, whole, F.lit("."), part))
+
+
+def whole_number(c) -> Column:
+    """The text as a long if it is a whole number ('12' and '12.0' alike), else NULL."""
+    identity = number_identity(c)
+    digits = F.regexp_extract(identity, r"^(-?[0-9]*)\.$", 1)
+    return F.when(identity == ".", F.lit(0).cast("long")).when(digits != "", digits.try_cast("long"))

@@ -580,18 +580,18 @@ SELECT performed_by_name, count(DISTINCT order_id) AS order_count FROM latest GR
 ORDER_LEVEL_PUBLISH_STATUS_SQL = _LATEST + "SELECT publish_status, count(*) AS count FROM latest GROUP BY 1"
 ORDER_LEVEL_STATUS_SQL = _LATEST + "SELECT order_status, count(*) AS count FROM latest GROUP BY 1"
 
-_CRITICAL = f"""
+CRITICAL_ROWS_SQL = f"""
 WITH c AS (
   SELECT *, coalesce(lower(result_type) = 'numeric' AND ({_NUM}) IS NOT NULL
                      AND (({_NUM}) < critical_min OR ({_NUM}) > critical_max), false)
             OR coalesce(lower({_strip('flag')}) = 'critical', false) AS is_critical
   FROM lab_results)
 """
-CRITICAL_BOARD_SQL = _CRITICAL + """
+CRITICAL_BOARD_SQL = CRITICAL_ROWS_SQL + """
 SELECT CASE WHEN is_critical THEN 'critical' ELSE 'not_critical' END AS critical_label, count(*) AS count
 FROM c GROUP BY 1
 """
-CRITICAL_TURNAROUND_SQL = _CRITICAL + histogram_sql(
+CRITICAL_TURNAROUND_SQL = CRITICAL_ROWS_SQL + histogram_sql(
     "SELECT (epoch_us(performed_at) - epoch_us(ordered_at)) / 60000000.0 AS x FROM c "
     "WHERE is_critical AND ordered_at IS NOT NULL AND performed_at IS NOT NULL", 10).replace("WITH v AS", ", v AS", 1)
 

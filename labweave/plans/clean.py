@@ -19,6 +19,7 @@ from labweave.functions import (
     parse_number,
     strip_ws,
 )
+from labweave.plans.errors import ValidationError
 from labweave.schemas import RESULT_OWN_COLUMNS
 from labweave.sources import read_table
 
@@ -83,24 +84,19 @@ def test_catalog(test_types: DataFrame) -> DataFrame:
 ROLE_PREFIXES = (("doc", "doctor"), ("nurse", "nurse"), ("patient", "patient"))
 
 
-ROLE_NAMES = (("DOCTOR", "doctor"), ("NURSE", "nurse"), ("PATIENT", "patient"))
+# Roles that orders and tests are handed out to.
+STAFF_GROUPS = ("doctor", "nurse")
 
 
-def staff_roles(users: DataFrame, by: str = "username") -> DataFrame:
+def staff_roles(users: DataFrame) -> DataFrame:
     """Accounts split into doctors, nurses and patients, with their ``role_group``.
 
-    By default the raw username decides ('doc', 'nurse', 'patient' prefixes,
-    case-sensitive; the role column is ignored). With ``by="role"`` the
-    stripped, upper-cased role column decides instead.
+    The raw username decides ('doc', 'nurse', 'patient' prefixes, case-sensitive);
+    the role column is ignored.
     """
     group = F.lit(None).cast("string")
-    if by == "role":
-        role = F.upper(strip_ws("role"))
-        for value, name in reversed(ROLE_NAMES):
-            group = F.when(role == value, F.lit(name)).otherwise(group)
-    else:
-        for prefix, name in reversed(ROLE_PREFIXES):
-            group = F.when(F.col("username").startswith(prefix), F.lit(name)).otherwise(group)
+    for prefix, name in reversed(ROLE_PREFIXES):
+        group = F.when(F.col("username").startswith(prefix), F.lit(name)).otherwise(group)
     return users.select(
         "user_id", "username",
         display_name("first_name", "last_name", "username").alias("display_name"),
@@ -108,6 +104,20 @@ def staff_roles(users: DataFrame, by: str = "username") -> DataFrame:
     ).where(F.col("role_group").isNotNull())
 
 
+def staff_by_role(users: DataFrame) -> DataFrame:
+    """Doctors and nurses as the role column names them, whatever their usernames.
+
+    Case is ignored but padding isn't: 'doctor ' is another role. Fails when there is no doctor or no nurse, since orders
+    and tests could then not be handed out.
+    """
+    staff = users.withColumn("role_group", F.lower("role")).where(F.col("role_group").isin(*STAFF_GROUPS))
+    found = {row["role_group"] for row in staff.select("role_group").distinct().collect()}
+    missing = [name for name in STAFF_GROUPS if name not in found]
+    if missing:
+        raise ValidationError(f"no account has the role {' or '.join(missing)}")
+    return staff.select("user_id", "username", display_name("first_name", "last_name", "username").alias("display_name"), "role_group")
+
+
 def accounts_in_role(users: DataFrame, role_group: str) -> DataFrame:
     """user_id, username and display_name of the accounts of one role group."""
     return staff_roles(users).where(F.col("role_group") == role_group).drop("role_group")
@@ -137,6 +147,10 @@ def run_staff_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     return staff_roles(read_table(spark, base_dir, "lab_users"))
 
 
+def run_staff_by_role(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staff_by_role(read_table(spark, base_dir, "lab_users"))
+
+
 # Reference SQL (DuckDB) for the cleaners, over views named like the tables.
 _WS = r"'^\s+|\s+$'"
 
@@ -203,3 +217,8 @@ WITH n AS (
 SELECT user_id, username, CASE WHEN full_name = '' THEN username ELSE full_name END AS display_name, role_group
 FROM n WHERE role_group IS NOT NULL
 """
+
+STAFF_BY_ROLE_SQL = f"""
+SELECT user_id, username, display_name, lower(role) AS role_group FROM ({CLEAN_USERS_SQL})
+WHERE upper(role) IN ('DOCTOR', 'NURSE')
+"""

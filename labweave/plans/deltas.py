@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labweave.functions.numbers import parse_number
 from labweave.operators.keyed import pick_per_key
 from labweave.operators.sequence import with_neighbours
+from labweave.plans.clean import NUMERIC_VALUE_SQL
 from labweave.sources import read_table
 
 #: Ranks of a quantile sketch with k = 800 are off by less than half a percentage point.
@@ -71,3 +72,18 @@ def run_result_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_observed_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return observed_ranges(read_table(spark, base_dir, "lab_results"), read_table(spark, base_dir, "test_types"))
+
+
+RESULT_DELTAS_SQL = f"""
+WITH measured AS (
+  SELECT * FROM (SELECT *, {NUMERIC_VALUE_SQL} AS numeric_value FROM lab_results)
+  WHERE result_id IS NOT NULL AND patient_user_id IS NOT NULL AND test_type_id IS NOT NULL AND numeric_value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY published_at DESC NULLS LAST, numeric_value DESC,
+                             patient_user_id DESC, test_type_id DESC, performed_at DESC) = 1),
+deltas AS (
+  SELECT *, lag(numeric_value) OVER w AS previous_value, lag(performed_at) OVER w AS previous_at
+  FROM measured WINDOW w AS (PARTITION BY patient_user_id, test_type_id ORDER BY performed_at, result_id))
+SELECT result_id, patient_user_id, test_type_id, performed_at, numeric_value, previous_value, previous_at,
+       CASE WHEN previous_value <> 0 THEN 100 * (numeric_value - previous_value) / abs(previous_value) END AS change_pct
+FROM deltas
+"""

@@ -94,3 +94,20 @@ def relational_load_job(spark: SparkSession, base_dir: str, out_dir: str | None
     tables.load("results", check_results(read_table(spark, base_dir, "lab_results"), tables.read("orders"), now))
     counts = tables.read("results").groupBy("order_id").agg(F.count(F.lit(1)).alias("result_count"))
     return tables.read("orders").join(counts, "order_id", "left").fillna(0, ["result_count"])
+
+
+RELATIONAL_LOAD_SQL = r"""
+WITH valid_orders AS (
+  SELECT order_id, patient_user_id AS patient_id, coalesce(ordered_at, TIMESTAMP '2026-03-01') AS ordered_at,
+         lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status
+  FROM lab_orders WHERE order_id IS NOT NULL AND patient_user_id IS NOT NULL AND status IS NOT NULL),
+orders_loaded AS (
+  SELECT * FROM valid_orders
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY coalesce(list_position(['in_progress', 'reviewed', 'published'], status), 0) DESC,
+    patient_id DESC, ordered_at DESC, status DESC) = 1),
+results_loaded AS (
+  SELECT r.result_id, min(r.order_id) AS order_id FROM lab_results r JOIN orders_loaded USING (order_id)
+  WHERE r.result_id IS NOT NULL AND r.test_name IS NOT NULL GROUP BY 1)
+SELECT o.*, (SELECT count(*) FROM results_loaded r WHERE r.order_id = o.order_id) AS result_count FROM orders_loaded o
+"""

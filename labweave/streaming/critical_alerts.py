@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labweave.operators.keyed import pick_per_key
-from labweave.plans.boards import critical_rows
+from labweave.plans.boards import CRITICAL_ROWS_SQL, critical_rows
 from labweave.session import new_run_dir
 from labweave.streaming.curated_stream import table_stream
 
@@ -60,3 +60,10 @@ def stream_critical_alerts(spark: SparkSession, base_dir: str, out_dir: str | No
     folder = out_dir or new_run_dir(spark, "alerts")
     run_alert_stream(spark, base_dir, folder)
     return read_alerts(spark, folder)
+
+
+CRITICAL_ALERTS_SQL = CRITICAL_ROWS_SQL + """
+SELECT result_id, min(order_id) FILTER (is_critical) AS order_id, min(performed_at) FILTER (is_critical) AS performed_at,
+       min(doctor_reviewed_at) AS reviewed_at
+FROM c WHERE result_id IS NOT NULL GROUP BY result_id HAVING bool_or(is_critical)
+"""

@@ -1,0 +1,140 @@
+"""Jobs over the curated and relational tables: brute-force results, reruns, restarts and failures of a part."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from decimal import Decimal
+
+import pytest
+
+from labweave.functions.numbers import number_identity, whole_number
+from labweave.plans import curated_boards, deltas, payload_etl, relational_load
+from labweave.plans.clean import staff_by_role
+from labweave.plans.errors import ValidationError
+from labweave.sources import read_table
+from labweave.sources.published import read_published
+from labweave.streaming import critical_alerts
+
+
+def rows(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_equal_numbers_are_one_identity(spark):
+    texts = ["12", " 12.0 ", "+012.00", "1.2e1", "-12", "0", "-0.0", ".50", "0.5", "x", "", None, "12.0000000000000000000001", "1" * 60]
+    got = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "k int, text string").select("k", number_identity("text"), whole_number("text"))
+    assert [tuple(row)[1:] for row in got.orderBy("k").collect()] == [
+        ("12.", 12), ("12.", 12), ("12.", 12), ("12.", 12), ("-12.", -12), (".", 0), (".", 0), (".5", None), (".5", None),
+        (None, None), (None, None), (None, None), ("12.0000000000000000000001", None), ("1" * 60 + ".", None),
+    ]
+
+
+def merged(table) -> list:
+    """The latest row of each number, and every other id."""
+    found = {}
+    for row in sorted(table.collect(), key=lambda row: row["id"].encode(), reverse=True):
+        try:
+            key = Decimal(row["id"])
+        except ArithmeticError:
+            key = row["id"]
+        if key not in found or row["load_ts"] >= found[key]["load_ts"]:
+            found[key] = row
+    return list(found.values())
+
+
+def test_curated_boards_count_records(spark, odd_dir, tmp_path):
+    payloads = read_table(spark, odd_dir, "api_payloads")
+    want = defaultdict(lambda: [0, None])
+    for row in merged(payload_etl.curated_state(payloads, "orders")):
+        want["orders_by_status", row["status"] if row["status"] is None else row["status"].strip().lower()][0] += 1
+    for row in merged(payload_etl.curated_state(payloads, "results")):
+        want["results_by_performer", "Unknown" if row["performed_by_name"] is None else row["performed_by_name"].strip()][0] += 1
+    days = {row["id"]: row["day"] for row in payload_etl.curated_state(payloads, "invoices").select("id", payload_etl.parse_iso_timestamp("created_at").cast("date").cast("string").alias("day")).collect()}
+    for row in merged(payload_etl.curated_state(payloads, "invoices")):
+        if days[row["id"]]:
+            held = want["amount_by_day", days[row["id"]]]
+            held[0] += 1
+            held[1] = (held[1] or Decimal(0)) + (row["amount"] or 0)
+    got = curated_boards.curated_board_job(spark, odd_dir, str(tmp_path)).collect()
+    assert {(row["board"], row["label"]): [row["record_count"], row["amount"]] for row in got} == dict(want)
+    assert len(got) == len(want)
+
+
+def test_a_failing_dataset_stops_no_other(spark, odd_dir, tmp_path, monkeypatch):
+    store = payload_etl.CuratedStore(spark, str(tmp_path))
+    store.create_if_absent()
+
+    def fail(*_):
+        raise OSError("disk is full")
+
+    monkeypatch.setattr(store.curated["invoices"], "merge_buckets", fail)
+    payloads = read_table(spark, odd_dir, "api_payloads")
+    payload_etl.apply_responses(spark, store, payloads)
+    assert rows(store.curated["orders"].read().select("id")) == rows(payload_etl.curated_state(payloads, "orders").select("id"))
+    assert store.curated["invoices"].read().count() == 0
+    audit = store.audit.read().collect()
+    assert {row["payload_id"] for row in audit} == {row["payload_id"] for row in payloads.select("payload_id").collect()}
+    written = [row for row in audit if row["dataset_name"] == "invoices" and "failed check" not in (row["error_message"] or "")]
+    assert written and all(row["load_status"] == "FAILED" and "disk is full" in row["error_message"] and row["row_count"] == 0 for row in written)
+    assert any(row["load_status"] == "SUCCESS" for row in audit)
+
+
+def test_a_failing_board_stops_no_other(spark, odd_dir, tmp_path, monkeypatch):
+    def fail(_):
+        raise ValueError("no such column")
+
+    monkeypatch.setitem(curated_boards.BOARDS, "results_by_performer", ("results", fail))
+    got = {row["board"] for row in curated_boards.curated_board_job(spark, odd_dir, str(tmp_path)).collect()}
+    assert got == {"orders_by_status", "amount_by_day"}
+    audit = {row["board"]: row["load_status"] for row in read_published(spark, f"{tmp_path}/board_audit").collect()}
+    assert audit == {"orders_by_status": "SUCCESS", "results_by_performer": "FAILED", "amount_by_day": "SUCCESS"}
+
+
+def test_orders_that_agree_with_no_source_row_are_listed(spark):
+    curated = spark.createDataFrame([("1", " Done"), ("2.0", "done"), ("2", None), ("x", "a"), ("3", "new"), ("9", "new")], "id string, status string").selectExpr("*", "timestamp_ntz'2026-01-01' AS load_ts")
+    orders = spark.createDataFrame([(1, "done "), (1, "new"), (2, "new"), (2, "open"), (2, "open"), (3, None), (None, "a")], "order_id long, status string")
+    got = rows(curated_boards.curated_vs_source(curated, orders).drop("load_ts"))
+    assert got == sorted([("2.0", 2, "done", "new"), ("2.0", 2, "done", "open"), ("2", 2, None, "new"), ("2", 2, None, "open"), ("3", 3, "new", None)], key=repr)
+
+
+def test_relational_load_sets_rows_aside_and_runs_again(spark, odd_dir, tmp_path):
+    first = rows(relational_load.relational_load_job(spark, odd_dir, str(tmp_path)))
+    tables = relational_load.RelationalTables(spark, str(tmp_path))
+    for name, source in (("orders", "lab_orders"), ("results", "lab_results")):
+        rejected = read_published(spark, f"{tmp_path}/rejected_{name}")
+        assert rejected.count() + tables.read(name).count() == read_table(spark, odd_dir, source).count()
+        assert rejected.where("rule IS NULL").count() == 0
+    files = {path: path.stat().st_mtime_ns for name in ("orders", "results") for path in (tmp_path / name).glob("part-*")}
+    assert rows(relational_load.relational_load_job(spark, odd_dir, str(tmp_path))) == first
+    assert all(path.stat().st_mtime_ns == time for path, time in files.items())
+
+
+def test_alerts_survive_a_restart_and_a_replayed_batch(spark, odd_dir, tmp_path):
+    first = rows(critical_alerts.stream_critical_alerts(spark, odd_dir, str(tmp_path)))
+    assert rows(critical_alerts.stream_critical_alerts(spark, odd_dir, str(tmp_path))) == first
+    log = spark.read.parquet(f"{tmp_path}/alert_log")
+    log.limit(40).coalesce(1).write.mode("append").parquet(f"{tmp_path}/alert_log")
+    assert rows(critical_alerts.read_alerts(spark, str(tmp_path))) == first
+
+
+def test_observed_ranges_keep_their_rank_guarantee(spark, sf001):
+    values = defaultdict(list)
+    for row in deltas.measured_results(read_table(spark, sf001, "lab_results")).collect():
+        values[row["test_type_id"]].append(row["numeric_value"])
+    bounds = {row["test_type_id"]: row for row in read_table(spark, sf001, "test_types").collect()}
+    got = {row["test_type_id"]: row for row in deltas.run_observed_ranges(spark, sf001).collect()}
+    assert set(got) == set(values)
+    for test, held in values.items():
+        row, size = got[test], len(held)
+        assert row["value_count"] == size and row["low"] in held and row["high"] in held
+        assert sum(value <= row["low"] for value in held) >= 0.015 * size and sum(value < row["low"] for value in held) <= 0.035 * size
+        assert sum(value <= row["high"] for value in held) >= 0.965 * size and sum(value < row["high"] for value in held) <= 0.985 * size
+        low, high = (bounds[test]["normal_min"], bounds[test]["normal_max"]) if test in bounds else (None, None)
+        outside = sum((low is not None and value < low) or (high is not None and value > high) for value in held)
+        assert row["outside_pct"] == pytest.approx(100 * outside / size)
+
+
+def test_staff_needs_doctors_and_nurses(spark):
+    users = spark.createDataFrame([(1, None, None, "a", "Nurse"), (2, None, None, "b", "doctor "), (3, None, None, "c", None)], "user_id long, first_name string, last_name string, username string, role string")
+    with pytest.raises(ValidationError, match="doctor"):
+        staff_by_role(users)
