@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labweave.llm.marks import mark, marked
 from labweave.llm.scratch import Scratch
 from labweave.llm.spans import byte_set, joined, span_hashes, word_spans
 from labweave.llm.words import BASE, SLICE_BYTES, mix, slices, texts_of
@@ -26,9 +27,6 @@ from labweave.llm.words import BASE, SLICE_BYTES, mix, slices, texts_of
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 BLANKS = BREAKS | byte_set(b" \t")
 LOWER = bytes(range(256)).lower()
-#: Candidates are marked in a table of so many bits. It has this size at any size of the input: when it fills up, more
-#: phrases are counted in vain, but none is lost.
-MARKS = 1 << 27
 #: Shards report phrases by so many bits of their hashes. Phrases that share them are taken for one, which only adds candidates.
 REPORTED_BITS = np.uint64((1 << 36) - 1)
 #: A shard may hide so many tenths of its share of the support.
@@ -72,11 +70,6 @@ class Shard:
         return words if words.count(b" ") == length - 1 and b"\t" not in words else b" ".join(words.split())
 
 
-def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(MARKS - 1)
-    return (marks[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-
-
 def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[Shard, str, float]]:
     """Shards of about ``size`` bytes, cut by language, each with its share of the language's bytes."""
     for batch in slices(batches, "text", size):
@@ -108,16 +101,6 @@ def mine(texts: DataFrame, lengths: range, support: int, size: int, marks: Broad
     return reports.groupBy("phrase").agg(F.sum("surplus").alias("surplus")).where(10 * F.col("surplus") >= (10 - HIDDEN_TENTHS) * support).select("phrase")
 
 
-def mark(candidates: DataFrame) -> np.ndarray:
-    """A table of ``MARKS`` bits with those of the candidates set."""
-    at = F.col("phrase").bitwiseAND(MARKS - 1)
-    slots = candidates.groupBy(F.shiftright(at, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST((phrase & {MARKS - 1}) % 64 AS INT))")).alias("bits"))
-    found = slots.toArrow()
-    marks = np.zeros(MARKS // 64, dtype=np.uint64)
-    marks[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return marks
-
-
 def count_phrases(texts: DataFrame, longest: int, support: int, size: int, marks: Broadcast) -> DataFrame:
     """Exact counts of all phrases that reach the support, and of all words of a language as those of the empty phrase."""
 
