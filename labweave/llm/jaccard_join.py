@@ -2,9 +2,11 @@
 
 The shingle domain is cut into parts by a hash. Two sets that differ in at most ``k`` shingles differ in at most one of
 them in some first-level part, so of the three subparts there two agree whole: a set's signatures are the hashes of each
-two subparts of each first-level part, and alike sets share one. ``k`` depends on the sizes, so sets are compared within
-size bands. Documents that share signatures form candidate groups. In these, short sketches rule out most pairs
-without losing any that is alike, and what they leave is compared exactly.
+two subparts of each first-level part, and alike sets share one. Two empty subparts would tie sets that have nothing in
+common, so there are a few more parts than needed, and a set with fewer such parts than that leaves those signatures out.
+``k`` depends on the sizes, so sets are compared within size bands. Short sketches then rule out most pairs without losing
+any that is alike: pair by pair where few documents share a signature, else block by block in the groups that common
+signatures tie together. What the sketches leave is compared exactly.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labweave.llm.blocks import pair_blocks
 from labweave.llm.components import connected_components
+from labweave.llm.marks import mark, marked
 from labweave.llm.scratch import Scratch
 from labweave.llm.words import WordHashes, hash_words, mix, slices, texts_of, window_hashes
 
@@ -34,6 +38,13 @@ FEW = 32
 SKETCH_BITS = 2048
 #: So many sketches are compared at once.
 BLOCK_SKETCHES = 4000
+#: Parts beyond the needed ones: one for each so many percent by which alike sets may differ, times shingles. The less alike
+#: sets may be, the more parts they have and the more subparts are empty.
+SPARE = 160
+#: Documents that share a signature are compared pair by pair if they are so many or fewer.
+FEW_HOLDERS = 8
+#: Signatures are counted by so many bits; those that share them are looked at as repeated ones.
+COUNTED_BITS = np.uint64((1 << 40) - 1)
 _CACHE = WordHashes()
 _U = np.uint64
 
@@ -68,13 +79,18 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     for own in [band, band - 1] if band and size * percent <= 100 * (starts[band] - 1) else [band]:
         most = int(starts[own + 1]) - 1
         differ = (most + most * 100 // percent) * (100 - percent) // (100 + percent)
-        parts = differ // 2 + 1
+        # at most differ // 2 parts have two differences or more; in all others two subparts agree
+        agreeing = 2 + differ * (100 - percent) // SPARE
+        parts = differ // 2 + agreeing
         sums = np.zeros(3 * parts, dtype=_U)
         np.add.at(sums, ((mixed >> _U(20)) % _U(3 * parts)).astype(np.int64), mixed * _U(BASE_TWO) + _U(own))
-        first, second, third = sums.reshape(parts, 3).T
+        subparts = sums.reshape(parts, 3).T
         place = np.arange(parts, dtype=_U) + _U(own << 40)
-        for k, (one, two) in enumerate(((first, second), (first, third), (second, third))):
-            found.append(mix(one * _U(3) + mix(two + _U(k)) + place * _U(BASE_TWO)))
+        hollow = (subparts == 0).sum(axis=0) >= 2
+        spared = hollow.sum() < agreeing
+        for k, (one, two) in enumerate(((0, 1), (0, 2), (1, 2))):
+            signed = mix(subparts[one] * _U(3) + mix(subparts[two] + _U(k)) + place * _U(BASE_TWO))
+            found.append(signed[(subparts[one] != 0) | (subparts[two] != 0)] if spared else signed)
     return np.concatenate(found)
 
 
@@ -162,6 +178,30 @@ def _compare_sketches(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
 
 
+def _alike_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs that share a signature and can be alike by their sizes and sketches.
+
+    ``shared`` holds signatures of at most ``FEW_HOLDERS`` documents each.
+    """
+    holders = shared.groupBy("signature").agg(F.array_sort(F.collect_set("doc_id")).alias("docs"))
+    first = holders.select(F.posexplode("docs").alias("at", "a"), "docs")
+    pairs = first.select("a", F.explode(F.slice("docs", F.col("at") + 2, FEW_HOLDERS)).alias("b")).distinct()
+    sizes = sketches.select("node", "n_shingles")
+    pairs = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    pairs = pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    pairs = pairs.withColumn("most", F.floor((F.col("size_a") + F.col("size_b")) * (100 - percent) / (100 + percent))).select("a", "b", "most")
+    drawn = sketches.select("node", "sketch")
+    both = pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=_U).reshape(batch.num_rows, -1) for name in ("sketch_a", "sketch_b")]
+            differ = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(differ <= batch.column("most").to_numpy()))
+
+    return both.select("a", "b", "most", "sketch_a", "sketch_b").mapInArrow(keep, "a long, b long")
+
+
 def _compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     table = table.combine_chunks().sort_by("doc_id")
     ids = table.column("doc_id").to_numpy()
@@ -206,17 +246,41 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     classes = scratch.keep(
         known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes"
     )
-    signed = known.join(classes, ["set_key", "n_shingles", "doc_id"], "left_semi").select("doc_id", F.explode("signatures").alias("signature"))
-    # most signatures occur once, so they are counted without their documents first
-    repeated = scratch.keep(signed.groupBy("signature").count().where("count > 1").select("signature"), "repeated")
-    shared = scratch.keep(signed.join(repeated, "signature"), "shared")
+    # its signatures are picked out where they lie, since they take the most room
+    context = documents.sparkSession.sparkContext
+    standing = context.broadcast(mark(classes.select("doc_id")))
+
+    def unroll(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Ids, and the signatures of those that stand for their sets with the rows they belong to."""
+        for batch in batches:
+            batch = batch.filter(pa.array(marked(standing.value, batch.column(0).to_numpy().view(_U))))
+            held = batch.column(1)
+            yield batch.column(0), held.flatten().to_numpy().view(_U), np.repeat(np.arange(batch.num_rows), pc.list_value_length(held).to_numpy(zero_copy_only=False))
+
+    def list_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, values, _ in unroll(batches):
+            yield pa.RecordBatch.from_arrays([pa.array((values & COUNTED_BITS).view(np.int64))], names=["signature"])
+
+    signed = known.select("doc_id", "signatures")
+    # most signatures occur once: only the others are passed on with their documents
+    repeated = signed.mapInArrow(list_signatures, "signature long").groupBy("signature").count().where("count > 1")
+    marks = context.broadcast(mark(repeated.select("signature")))
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, values, rows in unroll(batches):
+            chosen = marked(marks.value, values)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows[chosen])), pa.array(values[chosen].view(np.int64))], names=["doc_id", "signature"])
+
+    shared = scratch.keep(signed.mapInArrow(share, "doc_id long, signature long"), "shared")
     sketches = known.join(classes, ["set_key", "n_shingles", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
     sketches = scratch.keep(sketches, "sketches")
     sets = scratch.keep(described.drop("signatures", "sketch"), "sets")
-    scratch.drop("described", "repeated")
-    first = shared.groupBy("signature").agg(F.min("doc_id").alias("b"))
-    candidates = connected_components(shared.join(first, "signature").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), scratch, "candidates")
-    scratch.drop("shared")
+    scratch.drop("described")
+    holders = shared.groupBy("signature").agg(F.count("*").alias("held"), F.min("doc_id").alias("b")).where("held > 1")
+    joined = shared.join(scratch.keep(holders, "holders"), "signature")
+    common = joined.where(F.col("held") > FEW_HOLDERS).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
+    candidates = connected_components(common.unionByName(_alike_pairs(joined.where(F.col("held") <= FEW_HOLDERS), sketches, percent)), scratch, "candidates")
+    scratch.drop("shared", "holders")
     grouped = _by_size(candidates, sketches, percent).withColumn("weight", F.lit(1))
     near = pair_blocks(grouped, "group", "node", "weight", BLOCK_SKETCHES).groupBy("group", "block")
     near = near.applyInArrow(lambda table: _compare_sketches(table, percent), "a long, b long")
