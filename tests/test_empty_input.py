@@ -6,7 +6,7 @@ import pytest
 
 from test_reference_sql import CASES
 
-from labweave.plans import boards, kpis
+from labweave.plans import boards, clean, kpis
 from labweave.plans.errors import ValidationError
 from labweave.schemas import TABLES
 
@@ -19,7 +19,7 @@ def empty_dir(spark, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in CASES if n not in {"results_board"}))
+@pytest.mark.parametrize("name", sorted(n for n in CASES if n not in {"results_board", "staff_by_role"}))
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     run, _ = CASES[name]
     df = run(spark, empty_dir)
@@ -40,6 +40,8 @@ def test_jobs_fail_on_empty_input(spark, empty_dir):
         boards.results_board_job(spark, empty_dir)
     with pytest.raises(ValidationError):
         boards.orders_board_job(spark, empty_dir)
+    with pytest.raises(ValidationError):
+        clean.run_staff_by_role(spark, empty_dir)
 
 
 def test_dashboard_schema_does_not_depend_on_data(spark, empty_dir, sf0001, tmp_path):

@@ -53,7 +53,9 @@ def test_plan_has_no_slow_operators(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in TOP_K:
-        assert not unpartitioned_windows(plan)
+        # neighbours across range borders come from a table of one row per range, which is as small as the number of tasks
+        over_rows = [line for line in unpartitioned_windows(plan) if not re.search(r"\], \[_range#\d+L ASC NULLS FIRST\]$", line)]
+        assert not over_rows
 
 
 def test_window_check_sees_top_k_numbering(spark, sf0001):
