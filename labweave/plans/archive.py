@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from labweave.functions import parse_number
 from labweave.operators.keyed import pick_per_key
 from labweave.operators.quality import constraint_violations
-from labweave.operators.tables import SnapshotTable
+from labweave.operators.tables import GrowingTable
 from labweave.plans.students import MAX_LENGTHS
 from labweave.schemas import ARCHIVED_RESULTS
 from labweave.session import new_run_dir
 from labweave.sources import read_table
+from labweave.sources.published import publish
 
 ARCHIVE_NOW = dt.datetime(2026, 3, 1, 0, 0, 0)
 ARCHIVE_NOT_NULL = ["result_id", "order_id", "test_name", "performed_at", "archived_at"]
@@ -45,22 +46,19 @@ def results_to_archive(results: DataFrame, archived: DataFrame, now: dt.datetime
 
 def archive_new_results(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         now: dt.datetime = ARCHIVE_NOW) -> DataFrame:
-    """Append the not yet archived results to the archive and return the grown archive.
+    """Add the results that aren't archived yet to the archive and return the grown archive.
 
-    The archive is a table of this run seeded with the given archive; the
-    new rows are appended as new files, existing rows are never rewritten.
+    New rows are added as files of their own. Another run on the same folder adds only what is new since then.
     """
     out_dir = out_dir or new_run_dir(spark, "archive")
-    table = SnapshotTable(spark, out_dir, "archived_results", ARCHIVED_RESULTS)
-    if not table.exists():
-        table.replace(read_table(spark, base_dir, "archived_results"))
-    current = table.read()
-    rows = results_to_archive(read_table(spark, base_dir, "lab_results"), current, now)
-    bad = rows.where(" OR ".join(f"{c} IS NULL" for c in ARCHIVE_NOT_NULL)).limit(1).count()
-    if bad:
+    added = GrowingTable(spark, out_dir, "newly_archived", ARCHIVED_RESULTS)
+    added.create_if_absent()
+    before = read_table(spark, base_dir, "archived_results").unionByName(added.read())
+    staged = publish(results_to_archive(read_table(spark, base_dir, "lab_results"), before, now), f"{out_dir}/to_archive")
+    if not staged.where(" OR ".join(f"{c} IS NULL" for c in ARCHIVE_NOT_NULL)).isEmpty():
         raise ValueError("rows breaking the archive's NOT NULL columns")
-    table.append(rows)
-    return table.read()
+    added.append(staged)
+    return read_table(spark, base_dir, "archived_results").unionByName(added.read())
 
 
 def run_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:

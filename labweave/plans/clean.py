@@ -104,13 +104,17 @@ def staff_roles(users: DataFrame) -> DataFrame:
     ).where(F.col("role_group").isNotNull())
 
 
+def staff_accounts(users: DataFrame) -> DataFrame:
+    """Doctors and nurses by the role column. Case is ignored but padding isn't: 'doctor ' is another role."""
+    return users.withColumn("role_group", F.lower("role")).where(F.col("role_group").isin(*STAFF_GROUPS))
+
+
 def staff_by_role(users: DataFrame) -> DataFrame:
     """Doctors and nurses as the role column names them, whatever their usernames.
 
-    Case is ignored but padding isn't: 'doctor ' is another role. Fails when there is no doctor or no nurse, since orders
-    and tests could then not be handed out.
+    Fails when there is no doctor or no nurse, since orders and tests could then not be handed out.
     """
-    staff = users.withColumn("role_group", F.lower("role")).where(F.col("role_group").isin(*STAFF_GROUPS))
+    staff = staff_accounts(users)
     found = {row["role_group"] for row in staff.select("role_group").distinct().collect()}
     missing = [name for name in STAFF_GROUPS if name not in found]
     if missing:

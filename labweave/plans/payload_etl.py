@@ -26,9 +26,10 @@ from labweave.functions import norm_lower, parse_iso_timestamp
 from labweave.functions.numbers import parse_decimal
 from labweave.operators.joins import bounded_broadcast
 from labweave.operators.keyed import assign_ids, pick_per_key, prior_max
-from labweave.operators.tables import SnapshotTable
+from labweave.operators.tables import GrowingTable
 from labweave.session import new_run_dir, shared_dir
 from labweave.sources import read_table
+from labweave.sources.published import publish
 from labweave.sources.payloads import (
     LOAD_ENVELOPES,
     flatten_records,
@@ -60,8 +61,6 @@ DATASETS = tuple(CURATED_FIELDS)
 # Failure names, in the order the checks run.
 CHECKS = ("http_status", "not_json", "no_records", "name_collision", "no_key", "empty_after_cleanup")
 PASSING_MAX_ROWS = 1_000_000
-# Key buckets of a curated table; a load rewrites only the buckets it touches.
-CURATED_BUCKETS = 64
 # An audited error is cut to so many characters.
 ERROR_CHARS = 1000
 
@@ -298,15 +297,17 @@ def payload_lateness(payloads: DataFrame) -> DataFrame:
 # The audited load job ------------------------------------------------------
 
 class CuratedStore:
-    """The curated tables and the load audit under one folder."""
+    """The curated tables and the load audit under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = CURATED_BUCKETS):
+    A load adds its newest row per key to a curated table and leaves earlier files alone; readers take each key's newest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.buckets = buckets
-        self.curated = {d: SnapshotTable(spark, root, f"{d}_curated", curated_schema(d)) for d in DATASETS}
-        self.audit = SnapshotTable(spark, root, "etl_run_audit", AUDIT_SCHEMA)
-        self.quarantine = SnapshotTable(spark, root, "quarantine", QUARANTINE_SCHEMA)
+        self.curated = {d: GrowingTable(spark, root, f"{d}_curated", curated_schema(d), newest_per_key) for d in DATASETS}
+        self.audit = GrowingTable(spark, root, "etl_run_audit", AUDIT_SCHEMA)
+        self.quarantine = GrowingTable(spark, root, "quarantine", QUARANTINE_SCHEMA)
 
     def create_if_absent(self) -> None:
         for t in [*self.curated.values(), self.audit, self.quarantine]:
@@ -346,7 +347,7 @@ def apply_responses(spark: SparkSession, store: CuratedStore, payloads: DataFram
     broken = {}
     for dataset, table in store.curated.items():
         try:
-            table.merge_buckets(curated_rows(records, checked, dataset), "id", newest_per_key, store.buckets)
+            table.append(curated_rows(records, checked, dataset))
         except Exception as error:  # whatever stops one dataset is audited, and the others load
             log.exception("loading %s failed", dataset)
             broken[dataset] = f"table write failed: {type(error).__name__}: {error}"[:ERROR_CHARS]
@@ -423,13 +424,10 @@ def typed_invoice_rows(payloads: DataFrame) -> DataFrame:
 
 def typed_invoice_load(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the invoice responses into the typed invoice table (not the curated one)."""
-    table = SnapshotTable(spark, store_dir or new_run_dir(spark, "typed_invoices"), "invoices_typed",
-                          TYPED_INVOICE_SCHEMA)
+    table = GrowingTable(spark, store_dir or new_run_dir(spark, "typed_invoices"), "invoices_typed",
+                         TYPED_INVOICE_SCHEMA, newest_per_key)
     table.create_if_absent()
-    batch = typed_invoice_rows(read_table(spark, base_dir, "api_payloads"))
-    if batch.where(F.col("id").isNull()).limit(1).count():
-        raise ValueError("typed invoice batch holds a NULL key")
-    table.merge_buckets(batch, "id", newest_per_key, CURATED_BUCKETS)
+    table.append(typed_invoice_rows(read_table(spark, base_dir, "api_payloads")))
     return table.read().select(TYPED_INVOICE_COLUMNS)
 
 
@@ -461,8 +459,7 @@ def run_payload_validation(spark, base_dir, out_dir: str | None = None):
     checked = payload_validation(payloads)
     out_dir = out_dir or new_run_dir(spark, "payload_validation")
     failing = payloads.join(checked.where(~F.col("passed")).select("payload_id", "failure"), "payload_id")
-    SnapshotTable(spark, out_dir, "quarantine", QUARANTINE_SCHEMA).append(
-        failing.select(*[f.name for f in QUARANTINE_SCHEMA]))
+    publish(failing.select(*[f.name for f in QUARANTINE_SCHEMA]), f"{out_dir}/quarantine")
     return checked
 
 

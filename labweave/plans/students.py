@@ -1,7 +1,7 @@
 """The students teaching table: counts, groupings, filters, DML and schema changes.
 
-The maintenance jobs copy the table into a table folder of their own run
-and change it there; the given table is never written to.
+The maintenance jobs read the given table and write the changed one to an
+output folder, as a new version; the given table is never written to.
 """
 
 from __future__ import annotations
@@ -12,18 +12,12 @@ from pyspark.sql import types as T
 
 from labweave.operators.dml import add_columns, delete_where, drop_columns, update_where
 from labweave.operators.keyed import assign_ids
-from labweave.operators.tables import SnapshotTable
-from labweave.schemas import TABLES
 from labweave.session import new_run_dir
 from labweave.sources import read_table
+from labweave.sources.published import publish
 
 BASE_COLUMNS = ["id", "name", "lastname", "age", "grade", "major"]
 OPTIONAL_FIELDS = [T.StructField("gpa", T.DoubleType()), T.StructField("enrollment_year", T.IntegerType())]
-BASE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
-    T.StructField("lastname", T.StringType()), T.StructField("age", T.IntegerType()),
-    T.StructField("grade", T.StringType()), T.StructField("major", T.StringType()),
-])
 # Declared text widths of the students table (characters).
 MAX_LENGTHS = {"name": 50, "lastname": 50, "grade": 10, "major": 100}
 
@@ -85,43 +79,31 @@ def apply_student_dml(students: DataFrame) -> DataFrame:
     return delete_where(s, F.col("age") < 19)
 
 
-def _working_copy(spark: SparkSession, base_dir: str, job: str, out_dir: str | None,
-                  schema: T.StructType = BASE_SCHEMA) -> SnapshotTable:
-    out_dir = out_dir or new_run_dir(spark, job)
-    table = SnapshotTable(spark, out_dir, "students", schema)
-    if not table.exists():
-        # created and filled in one commit: a run stopped before it starts anew
-        table.replace(read_table(spark, base_dir, "students").select(*[f.name for f in schema.fields]))
-    return table
-
-
 def students_dml_script(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the update and delete statements and write the table back."""
-    table = _working_copy(spark, base_dir, "students_dml", out_dir)
-    table.replace(apply_student_dml(table.read()))
-    return table.read()
+    """Apply the update and delete statements to the given table and write what is left.
+
+    The statements start from the given table, so another run on the same folder writes the same rows.
+    """
+    out_dir = out_dir or new_run_dir(spark, "students_dml")
+    return publish(apply_student_dml(_s(spark, base_dir).select(*BASE_COLUMNS)), f"{out_dir}/students")
 
 
 def students_schema_migration(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create if absent, add gpa and enrollment_year when missing, then drop them."""
-    table = _working_copy(spark, base_dir, "students_migration", out_dir, TABLES["students"])
-    widened = add_columns(table.read(), OPTIONAL_FIELDS)
-    table.alter_schema(widened.schema, widened)
-    narrowed = drop_columns(table.read(), [f.name for f in OPTIONAL_FIELDS])
-    table.alter_schema(narrowed.schema, narrowed)
-    return table.read().select(*BASE_COLUMNS)
+    """Add gpa and enrollment_year where they are missing, then drop them; each step writes the table anew."""
+    table = f"{out_dir or new_run_dir(spark, 'students_migration')}/students"
+    widened = publish(add_columns(_s(spark, base_dir), OPTIONAL_FIELDS), table)
+    return publish(drop_columns(widened, [f.name for f in OPTIONAL_FIELDS]), table).select(*BASE_COLUMNS)
 
 
 def students_renumbered(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Truncate the table, restart ids at 1 and insert the rows again in old-id order."""
-    table = _working_copy(spark, base_dir, "students_renumber", out_dir)
-    current = table.read()
-    renumbered = assign_ids(current, "id", start=1, id_name="new_id").select(
-        "new_id", F.col("id").alias("old_id"), "name", "lastname", "age", "grade", "major")
-    staged = SnapshotTable(spark, table.location + "_staged", "renumbered", renumbered.schema)
-    staged.replace(renumbered)
-    table.replace(staged.read().select(F.col("new_id").alias("id"), "name", "lastname", "age", "grade", "major"))
-    return staged.read()
+    """Empty the table, restart ids at 1 and insert the rows again in old-id order; return new and old ids."""
+    out_dir = out_dir or new_run_dir(spark, "students_renumber")
+    students = _s(spark, base_dir).select(*BASE_COLUMNS)
+    publish(students.limit(0), f"{out_dir}/students")
+    numbered = assign_ids(students, "id", start=1, id_name="new_id").withColumnRenamed("id", "old_id")
+    numbered = publish(numbered.select("new_id", "old_id", *BASE_COLUMNS[1:]), f"{out_dir}/students_ids")
+    publish(numbered.drop("old_id").withColumnRenamed("new_id", "id"), f"{out_dir}/students")
+    return numbered
 
 
 def _s(spark, base_dir):

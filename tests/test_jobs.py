@@ -67,7 +67,7 @@ def test_a_failing_dataset_stops_no_other(spark, odd_dir, tmp_path, monkeypatch)
     def fail(*_):
         raise OSError("disk is full")
 
-    monkeypatch.setattr(store.curated["invoices"], "merge_buckets", fail)
+    monkeypatch.setattr(store.curated["invoices"], "append", fail)
     payloads = read_table(spark, odd_dir, "api_payloads")
     payload_etl.apply_responses(spark, store, payloads)
     assert rows(store.curated["orders"].read().select("id")) == rows(payload_etl.curated_state(payloads, "orders").select("id"))

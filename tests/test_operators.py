@@ -11,7 +11,7 @@ from labweave.operators.aggregate import equal_width_histogram
 from labweave.operators.dml import delete_where, update_where
 from labweave.operators.keyed import assign_ids, pick_per_key, prior_max, upsert
 from labweave.operators.rules import ANALYTE_RULES
-from labweave.operators.tables import SnapshotTable
+from labweave.operators.tables import GrowingTable
 from labweave.plans.clean import clean_users, staff_roles
 from labweave.plans.rules import reflag_results, standardize_values
 from labweave.sources.payloads import flatten_record_text, unwrap_records
@@ -90,17 +90,17 @@ def test_assign_ids_consecutive_over_partitions(spark):
     assert [r["new_id"] for r in got] == list(range(1, len(got) + 1))
 
 
-def test_snapshot_table_append_replace_truncate(spark, tmp_path):
-    schema = "id long, v string"
-    t = SnapshotTable(spark, str(tmp_path), "t", spark.createDataFrame([], schema).schema)
-    assert t.create_if_absent() and not t.create_if_absent()
-    t.append(spark.createDataFrame([(1, "a")], schema))
-    t.append(spark.createDataFrame([(2, "b")], schema))
-    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (2, "b")]
-    t.replace(t.read().where("id = 2"))
-    assert [tuple(r) for r in t.read().collect()] == [(2, "b")]
-    t.truncate()
-    assert t.read().count() == 0 and t.read().columns == ["id", "v"]
+def test_growing_table_keeps_files_and_reads_latest_rows(spark, tmp_path):
+    schema = spark.createDataFrame([], "id string, v long").schema
+    table = GrowingTable(spark, str(tmp_path), "t", schema, lambda df: df.groupBy("id").agg(F.max("v").alias("v")))
+    table.create_if_absent()
+    table.append(spark.createDataFrame([(str(i), 1) for i in range(40)], schema))
+    files = {path: path.stat().st_mtime_ns for path in (tmp_path / "t").glob("part-*")}
+    table.create_if_absent()
+    table.append(spark.createDataFrame([(5, "3"), (2, "new")], "v int, id string"))
+    got = {row["id"]: row["v"] for row in table.read().collect()}
+    assert len(got) == 41 and got["3"] == 5 and got["new"] == 2 and got["4"] == 1
+    assert all(path.stat().st_mtime_ns == time for path, time in files.items())
 
 
 def _results(spark, rows):
@@ -194,25 +194,6 @@ def test_resolve_primary_key_and_validation(spark):
     validate_dataset(df, "order_id")
 
 
-def test_merge_buckets_rewrites_only_touched_buckets(spark, tmp_path):
-    from labweave.operators.keyed import pick_per_key
-
-    schema = spark.createDataFrame([], "id string, v long").schema
-    t = SnapshotTable(spark, str(tmp_path), "m", schema)
-    t.create_if_absent()
-
-    def newest(df):
-        return pick_per_key(df, ["id"], [F.col("v")], last=True)
-
-    t.merge_buckets(spark.createDataFrame([(str(i), 1) for i in range(40)], schema), "id", newest, buckets=8)
-    first_paths = set(t._head()["paths"])
-    t.merge_buckets(spark.createDataFrame([("3", 5), ("new", 2)], schema), "id", newest, buckets=8)
-    got = {r["id"]: r["v"] for r in t.read().collect()}
-    assert len(got) == 41 and got["3"] == 5 and got["new"] == 2 and got["4"] == 1
-    after = set(t._head()["paths"])
-    assert 0 < len(after - first_paths) <= 2 and len(first_paths & after) >= len(first_paths) - 2
-
-
 def test_prior_max_matches_brute_force_across_blocks(spark):
     import random
     rnd = random.Random(7)
