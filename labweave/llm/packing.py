@@ -12,20 +12,29 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labweave.llm.scratch import Scratch
-from labweave.llm.words import slices, texts_of
+from labweave.llm.words import slices
 
 #: A task's word cache starts anew at this size.
 CACHED_WORDS = 1_000_000
+#: About so many bytes of text are encoded at once, or one text.
+ENCODED_BYTES = 16_000_000
+#: Not the apostrophe, which begins tokens such as 's.
+END_MARKS = punctuation.replace("'", "")
+#: The letters before it are whole characters, none of which combines with the next.
+LATIN_END = "\u0250"
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -67,33 +76,67 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return slots
 
 
+class WordTokens:
+    """Token ids of words. No token spans white space, so each different word is encoded once."""
+
+    def __init__(self, specification: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(specification)
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode ``words``. Those that differ only in case or in the marks at their end share the encoding of their letters."""
+        split = [_letters_and_marks(word.decode()) for word in words]
+        new = list(set(chain.from_iterable(split)) - self.parts.keys())
+        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for word, (letters, marks) in zip(words, split, strict=True):
+            self.words[word] = self.parts[letters] + self.parts[marks]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit numbers; a null text has none."""
+        lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_pylist()
+        new = [word for word in words if word not in self.words]
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words, self.parts, new = {}, {"": b""}, words
+        self.learn(new)
+        held = [self.words[word] for word in words]
+        ids, sizes = np.frombuffer(b"".join(held), dtype="<u4"), np.fromiter(map(len, held), np.int64, len(held)) // 4
+        place = coded.indices.to_numpy()
+        lengths = sizes[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        starts = (np.cumsum(sizes) - sizes)[place]
+        every = ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        borders = ends[lists.offsets.to_numpy()]
+        for start, end in pairwise(borders.tolist()):
+            yield every[start:end].tobytes()
+
+
+def _letters_and_marks(word: str) -> tuple[str, str]:
+    """Split off the ASCII marks at the end of a word of Latin letters, which never share a token with them.
+
+    The vocabulary ignores case. Any other word stays whole: it may hold a special token, or letters that combine.
+    """
+    letters = word.rstrip(END_MARKS)
+    lowered = letters.lower()
+    if letters.isalpha() and (letters.isascii() or (max(letters) < LATIN_END and lowered.isalpha())):
+        return lowered, word[len(letters) :]
+    return word, ""
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(specification: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(specification), {}
-
-
-def _token_bytes(texts: list[bytes], specification: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit numbers. No token spans white space, so each word is encoded once."""
-    tokenizer, known = _tokenizer(specification)
-    lists = [text.split() for text in texts]
-    words = set(chain.from_iterable(lists))
-    new = words - known.keys()
-    if len(known) + len(new) > CACHED_WORDS:
-        known.clear()
-        new = words
-    new = list(new)
-    for word, encoded in zip(new, tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False), strict=True):
-        known[word] = b"".join(token.to_bytes(4, "little") for token in encoded.ids)
-    for each in lists:
-        yield b"".join(map(known.__getitem__, each))
+def _tokens(specification: str) -> WordTokens:
+    return WordTokens(specification)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, end_token: int = 1) -> DataFrame:
     """Plan which piece of which document goes where.
 
-    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. ``tokenizer`` is a tokenizer file whose tokens
-    never span white space; only Spark's driver needs to reach it. A document is its token ids and ``end_token``; a null
+    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. ``tokenizer`` is a tokenizer file that ignores case and
+    whose tokens span neither white space nor letters and marks; only Spark's driver needs to reach it. A document is its token ids and ``end_token``; a null
     text has no ids before it. Only documents longer than ``capacity`` are cut. Returns for each piece ``doc_id``,
     ``piece``, ``start``, ``length``, ``ids_crc32`` (over its ids), ``sequence_id`` and ``offset``, its gapless place there.
     Repeated rows are packed as often as they come.
@@ -105,9 +148,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             rows, starts, lengths, sums, ranks = [], [], [], [], []
-            for row, ids in enumerate(_token_bytes(texts_of(batch, "text"), shared.value)):
+            for row, ids in enumerate(_tokens(shared.value).encode(batch.column(1))):
                 ids += end
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
