@@ -2,7 +2,7 @@
 
 A site repeats its menus, notices and footers, so their element subtrees have equal hashes on many pages. The subtrees
 are counted per host over all pages, and those that recur go. Elements that are never main text by their name, role or class
-go too, and a page that marks its article is read from there.
+go too, and a page that marks its article is read from there, without the boxes that recur inside the site's articles.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +27,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 NEVER_TEXT = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements inside an article that a site may put on all its pages; paragraphs and headings are the article's own.
+BOXES = frozenset("center dd details div dl fieldset figure ol section table ul".split())
 #: Words in a class, id or role that mark what isn't main text.
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|sidebar|"
@@ -51,8 +54,9 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
         self.blocks: list[tuple[str, bool, bool]] = []  # text, noise, in an article
-        self.subtrees: list[tuple[int, int, int]] = []  # hash, first block, end block
+        self.subtrees: list[tuple[int, int, int, bool]] = []  # hash, first block, end block, whether it is a box
         self.text: list[str] = []
+        self.noise = self.articles = 0  # open elements of each kind
         self.feed(html)
         self.close()
         self._end_block()
@@ -63,15 +67,17 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.blocks.append((text, any(one.noise for one in self.open), any(one.article for one in self.open)))
+            self.blocks.append((text, self.noise > 0, self.articles > 0))
 
     def _end_element(self) -> None:
         element = self.open.pop()
+        self.noise -= element.noise
+        self.articles -= element.article
         value = element.digest.intdigest()
         if self.open:
             self.open[-1].digest.update(value.to_bytes(8, "little"))
         if element.tag not in INLINE and element.first < len(self.blocks):
-            self.subtrees.append((value - (1 << 63), element.first, len(self.blocks)))
+            self.subtrees.append((value - (1 << 63), element.first, len(self.blocks), element.tag in BOXES))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -85,9 +91,11 @@ class PageReader(HTMLParser):
                 self.text.append(" ")
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        inside = any(one.article for one in self.open)
-        noise = tag in NEVER_TEXT or (tag == "header" and not inside) or (tag not in ("html", "body") and bool(marks) and bool(NOISE.search(marks)))
-        self.open.append(_Element(tag, noise, tag in ARTICLE or "main" in marks.split(), len(self.blocks)))
+        noise = tag in NEVER_TEXT or (tag == "header" and not self.articles) or (tag not in ("html", "body") and bool(marks) and bool(NOISE.search(marks)))
+        element = _Element(tag, noise, tag in ARTICLE or "main" in marks.split(), len(self.blocks))
+        self.noise += element.noise
+        self.articles += element.article
+        self.open.append(element)
 
     def _close(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -107,14 +115,26 @@ class PageReader(HTMLParser):
             self.open[-1].digest.update(data.encode(errors="replace"))
 
     def template_parts(self) -> set[int]:
-        """Hashes of the subtrees that a site could repeat: those without text of a marked article."""
-        return {value for value, first, end in self.subtrees if not any(article for _, _, article in self.blocks[first:end])}
+        """Hashes of the subtrees that a site could repeat: those without text of a marked article, and boxes inside one."""
+        held = list(accumulate((article for _, _, article in self.blocks), initial=0))
+        return {value for value, first, end, box in self.subtrees if box or held[first] == held[end]}
 
     def main_text(self, template: set[int]) -> str:
-        gone = {k for value, first, end in self.subtrees if value in template for k in range(first, end)}
-        marked = any(article and not noise for _, noise, article in self.blocks)
-        kept = [text for k, (text, noise, article) in enumerate(self.blocks) if not noise and (article if marked else k not in gone)]
-        return "\n\n".join(kept)
+        """The page's text without noise and without the subtrees in ``template``.
+
+        A marked article that would lose most of its text is itself what the site repeats, so it stays whole.
+        """
+        borders = [0] * (len(self.blocks) + 1)
+        for value, first, end, _ in self.subtrees:
+            if value in template:
+                borders[first] += 1
+                borders[end] -= 1
+        rows = [(text, article, cover > 0) for (text, noise, article), cover in zip(self.blocks, accumulate(borders), strict=False) if not noise]
+        marked = [(text, gone) for text, article, gone in rows if article]
+        left = [text for text, gone in marked or [(text, gone) for text, _, gone in rows] if not gone]
+        if marked and 2 * sum(map(len, left)) < sum(len(text) for text, _ in marked):
+            left = [text for text, _ in marked]
+        return "\n\n".join(left)
 
 
 def extract_main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
