@@ -1,17 +1,15 @@
-"""Join documents whose sets of word shingles are alike, by partition-and-enumerate signatures.
-
-The shingle domain is cut into parts by a hash. Two sets that differ in at most ``k`` shingles differ in at most one of
-them in some first-level part, so of the three subparts there two agree whole: a set's signatures are the hashes of each
-two subparts of each first-level part, and alike sets share one. Two empty subparts would tie sets that have nothing in
-common, so there are a few more parts than needed, and a set with fewer such parts than that leaves those signatures out.
-``k`` depends on the sizes, so sets are compared within size bands. Short sketches then rule out most pairs without losing
-any that is alike: pair by pair where few documents share a signature, else block by block in the groups that common
-signatures tie together. What the sketches leave is compared exactly.
+"""Join documents whose sets of word shingles are alike, by their rarest shingles.
+
+Shingles are put in one order, the rarest first. Two sets that are alike share a shingle among the first few of each, by
+which no more shingles are left than the overlap needs. Most of these occur in one document alone and tie it to nothing, so
+a phrase that very many documents hold brings two of them together only if they hold little else. Short sketches then rule
+out most of the pairs without losing any that is alike: pair by pair where few documents share a shingle, else block by
+block in the groups that common shingles tie together. What the sketches leave is compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,8 +24,8 @@ from labweave.llm.marks import mark, marked
 from labweave.llm.scratch import Scratch
 from labweave.llm.words import WordHashes, hash_words, mix, slices, texts_of, window_hashes
 
-#: Each size band reaches to this many times its start.
-BAND = 1.5
+#: Shingles of texts of so many bytes are made at once.
+TEXT_BYTES = 1_000_000
 #: A block of compared documents holds so many shingles at most (one document at least).
 BLOCK_SHINGLES = 1_000_000
 #: A smaller document counts as so many shingles there, since the comparison has a cell for each two documents.
@@ -38,20 +36,20 @@ FEW = 32
 SKETCH_BITS = 2048
 #: So many sketches are compared at once.
 BLOCK_SKETCHES = 4000
-#: Parts beyond the needed ones: one for each so many percent by which alike sets may differ, times shingles. The less alike
-#: sets may be, the more parts they have and the more subparts are empty.
-SPARE = 160
-#: Documents that share a signature are compared pair by pair if they are so many or fewer.
+#: Documents that share a shingle are compared pair by pair if they are so many or fewer.
 FEW_HOLDERS = 8
-#: Signatures are counted by so many bits; those that share them are looked at as repeated ones.
-COUNTED_BITS = np.uint64((1 << 40) - 1)
-_CACHE = WordHashes()
+#: About so many shingles are counted in a task.
+COUNTED_SHINGLES = 1_000_000
+#: The shingles of so many documents are held at once.
+LISTED_ROWS = 1000
+#: So many shingles at most, the most frequent ones, are put in order by their counts; the others come before them.
+ORDERED = 1 << 20
 _U = np.uint64
 
 
-def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes], width: int, cache: WordHashes) -> list[np.ndarray]:
     """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run, one without words is empty."""
-    hashes, starts = hash_words([text.lower() for text in texts], _CACHE)
+    hashes, starts = hash_words([text.lower() for text in texts], cache)
     runs = window_hashes(hashes, width)
     sets = []
     for start, stop in zip(starts[:-1], starts[1:], strict=True):
@@ -62,58 +60,90 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def band_starts(largest: int) -> np.ndarray:
-    starts = [1]
-    while starts[-1] <= largest:
-        starts.append(max(starts[-1] + 1, int(starts[-1] * BAND)))
-    return np.array(starts)
-
-
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one set for a similarity of at least ``percent`` / 100."""
-    size, found = len(shingles), []
-    starts = band_starts(size)
-    band = int(np.searchsorted(starts, size, side="right")) - 1
-    mixed = mix(shingles)
-    # a set that can be alike to one of the band below takes part there too
-    for own in [band, band - 1] if band and size * percent <= 100 * (starts[band] - 1) else [band]:
-        most = int(starts[own + 1]) - 1
-        differ = (most + most * 100 // percent) * (100 - percent) // (100 + percent)
-        # at most differ // 2 parts have two differences or more; in all others two subparts agree
-        agreeing = 2 + differ * (100 - percent) // SPARE
-        parts = differ // 2 + agreeing
-        sums = np.zeros(3 * parts, dtype=_U)
-        np.add.at(sums, ((mixed >> _U(20)) % _U(3 * parts)).astype(np.int64), mixed * _U(BASE_TWO) + _U(own))
-        subparts = sums.reshape(parts, 3).T
-        place = np.arange(parts, dtype=_U) + _U(own << 40)
-        hollow = (subparts == 0).sum(axis=0) >= 2
-        spared = hollow.sum() < agreeing
-        for k, (one, two) in enumerate(((0, 1), (0, 2), (1, 2))):
-            signed = mix(subparts[one] * _U(3) + mix(subparts[two] + _U(k)) + place * _U(BASE_TWO))
-            found.append(signed[(subparts[one] != 0) | (subparts[two] != 0)] if spared else signed)
-    return np.concatenate(found)
-
-
-#: Any odd number; sums of shingles times it are hashes of subparts.
-BASE_TWO = 0xC2B2AE3D27D4EB4F
-
-
-def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        sets = shingle_sets(texts_of(batch, "text"), width)
+def counted_as(shingles: np.ndarray, shares: int) -> np.ndarray:
+    """What shingles are counted by: one of ``shares`` shares and 32 bits below it. The few that agree in both count as one."""
+    return ((shingles >> _U(32)) % _U(shares)) << _U(32) | (shingles & _U(0xFFFFFFFF))
+
+
+def count_shingles(listed: DataFrame, unroll: Callable, shares: int) -> DataFrame:
+    """The shingles that occur more than once, as they are counted (``shingle``, ``count``)."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, values, _ in unroll(batches):
+            found = np.sort(counted_as(values, shares))
+            held, starts = np.unique(found >> _U(32), return_index=True)
+            ends = pa.array(np.append(starts, len(found)) * 4, pa.int32())
+            packed = pa.Array.from_buffers(pa.binary(), len(held), [None, ends.buffers()[1], pa.py_buffer(found.astype(np.uint32))])
+            yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), packed], names=["share", "packed"])
+
+    def count(dealt: pa.Table) -> pa.Table:
+        own = np.frombuffer(b"".join(dealt.column("packed").to_pylist()), dtype=np.uint32)
+        found, counts = np.unique(own, return_counts=True)
+        shingles = found[counts > 1].astype(np.int64) + (dealt.column("share")[0].as_py() << 32)
+        return pa.table({"shingle": shingles, "count": counts[counts > 1]})
+
+    return listed.mapInArrow(deal, "share long, packed binary").groupBy("share").applyInArrow(count, "shingle long, count long")
+
+
+class Rarity:
+    """Puts shingles in order, the rarest first; ``repeated`` is as from ``count_shingles``."""
+
+    def __init__(self, repeated: DataFrame, shares: int) -> None:
+        size = F.floor(4 * F.log2("count"))
+        held, least = 0, None
+        for row in repeated.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # a hundred rows or so
+            held += row["count"]
+            if held > ORDERED:
+                break
+            least = row["size"]
+        frequent = repeated.where(size >= least if least is not None else F.lit(False)).select("shingle", size.cast("int").alias("size")).toArrow()
+        shingles = frequent.column("shingle").to_numpy().view(_U)
+        order = np.argsort(shingles)
+        self.shingles, self.sizes = shingles[order], frequent.column("size").to_numpy()[order]
+        self.marks, self.shares = mark(repeated.select("shingle")), shares
+
+    def ranks(self, shingles: np.ndarray) -> np.ndarray:
+        """0 for shingles that occur once, 1 for repeated ones, more for frequent ones."""
+        counted = counted_as(shingles, self.shares)
+        ranks = marked(self.marks, counted).astype(np.int64)
+        if len(self.shingles):
+            places = np.flatnonzero(ranks)
+            at = np.minimum(np.searchsorted(self.shingles, counted[places]), len(self.shingles) - 1)
+            ranks[places] += np.where(self.shingles[at] == counted[places], self.sizes[at], 0)
+        return ranks
+
+    def first(self, shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+        """Where the repeated ones are among the first shingles of each set, one of which any set alike to it shares.
+
+        ``shingles`` has the sets one after another, ``sizes`` their sizes.
+        """
+        ranks = self.ranks(shingles)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        places = np.flatnonzero(ranks)
+        # an alike set lacks at most the rest of percent / 100 of them, so it has one of any more; those that occur once come first
+        wanted = np.bincount(rows[places], minlength=len(sizes)) - (sizes * percent + 99) // 100 + 1
+        places = places[wanted[rows[places]] > 0]
+        places = places[np.lexsort([shingles[places], ranks[places], rows[places]])]
+        held = rows[places]
+        return places[np.arange(len(places)) - np.searchsorted(held, held) < wanted[held]]
+
+
+def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    cache = WordHashes()
+    for batch in slices(batches, "text", TEXT_BYTES):
+        sets = shingle_sets(texts_of(batch, "text"), width, cache)
         keys = [int(mix(one.sum(dtype=_U, keepdims=True) + _U(len(one))).view(np.int64)[0]) if len(one) else None for one in sets]
-        found = [signatures(one, percent).view(np.int64) if len(one) else one.view(np.int64) for one in sets]
-        ends = np.cumsum([0, *map(len, found)])
+        ends = np.cumsum([0, *map(len, sets)])
         sketches = [np.packbits(np.bincount((one >> _U(53)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes() for one in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(batch.schema.get_field_index("doc_id")),
                 pa.array([len(one) for one in sets], pa.int64()),
                 pa.array(keys, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found))),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64))),
                 pa.array(sketches, pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "set_key", "signatures", "sketch"],
+            names=["doc_id", "n_shingles", "set_key", "shingles", "sketch"],
         )
 
 
@@ -179,11 +209,11 @@ def _compare_sketches(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _alike_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share a signature and can be alike by their sizes and sketches.
+    """The pairs that share a shingle and can be alike by their sizes and sketches.
 
-    ``shared`` holds signatures of at most ``FEW_HOLDERS`` documents each.
+    ``shared`` holds shingles of at most ``FEW_HOLDERS`` documents each.
     """
-    holders = shared.groupBy("signature").agg(F.array_sort(F.collect_set("doc_id")).alias("docs"))
+    holders = shared.groupBy("shingle").agg(F.array_sort(F.collect_set("doc_id")).alias("docs"))
     first = holders.select(F.posexplode("docs").alias("at", "a"), "docs")
     pairs = first.select("a", F.explode(F.slice("docs", F.col("at") + 2, FEW_HOLDERS)).alias("b")).distinct()
     sizes = sketches.select("node", "n_shingles")
@@ -206,7 +236,7 @@ def _compare(table: pa.Table, width: int, percent: int) -> pa.Table:
     table = table.combine_chunks().sort_by("doc_id")
     ids = table.column("doc_id").to_numpy()
     texts = [text.encode() for text in table.column("text").to_pylist()]
-    roots = alike_roots(shingle_sets(texts, width), percent)
+    roots = alike_roots(shingle_sets(texts, width, WordHashes()), percent)
     tied = roots != np.arange(len(roots))
     return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
 
@@ -238,7 +268,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     scratch = Scratch(documents.sparkSession, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = scratch.keep(
-        documents.mapInArrow(partial(_describe, width=width, percent=percent), "doc_id long, n_shingles long, set_key long, signatures array<long>, sketch binary"),
+        documents.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, set_key long, shingles array<long>, sketch binary"),
         "described",
     )
     # one document stands for all with the same set
@@ -246,38 +276,34 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     classes = scratch.keep(
         known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes"
     )
-    # its signatures are picked out where they lie, since they take the most room
+    # its shingles are picked out where they lie, since they take the most room
     context = documents.sparkSession.sparkContext
     standing = context.broadcast(mark(classes.select("doc_id")))
 
     def unroll(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Ids, and the signatures of those that stand for their sets with the rows they belong to."""
-        for batch in batches:
+        """Ids, and the shingles of those that stand for their sets with the sizes of the sets."""
+        for batch in (batch.slice(start, LISTED_ROWS) for batch in batches for start in range(0, batch.num_rows, LISTED_ROWS)):
             batch = batch.filter(pa.array(marked(standing.value, batch.column(0).to_numpy().view(_U))))
             held = batch.column(1)
-            yield batch.column(0), held.flatten().to_numpy().view(_U), np.repeat(np.arange(batch.num_rows), pc.list_value_length(held).to_numpy(zero_copy_only=False))
-
-    def list_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, values, _ in unroll(batches):
-            yield pa.RecordBatch.from_arrays([pa.array((values & COUNTED_BITS).view(np.int64))], names=["signature"])
+            yield batch.column(0), held.flatten().to_numpy().view(_U), pc.list_value_length(held).to_numpy(zero_copy_only=False).astype(np.int64)
 
-    signed = known.select("doc_id", "signatures")
-    # most signatures occur once: only the others are passed on with their documents
-    repeated = signed.mapInArrow(list_signatures, "signature long").groupBy("signature").count().where("count > 1")
-    marks = context.broadcast(mark(repeated.select("signature")))
+    listed = known.select("doc_id", "shingles")
+    shares = 1 + (classes.agg(F.sum("n_shingles")).first()[0] or 0) // COUNTED_SHINGLES
+    rarity = context.broadcast(Rarity(scratch.keep(count_shingles(listed, unroll, shares), "repeated"), shares))
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, values, rows in unroll(batches):
-            chosen = marked(marks.value, values)
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows[chosen])), pa.array(values[chosen].view(np.int64))], names=["doc_id", "signature"])
+        for ids, values, sizes in unroll(batches):
+            chosen = rarity.value.first(values, sizes, percent)
+            rows = np.searchsorted(np.cumsum(sizes), chosen, side="right")
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(values[chosen].view(np.int64))], names=["doc_id", "shingle"])
 
-    shared = scratch.keep(signed.mapInArrow(share, "doc_id long, signature long"), "shared")
+    shared = scratch.keep(listed.mapInArrow(share, "doc_id long, shingle long"), "shared")
     sketches = known.join(classes, ["set_key", "n_shingles", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
     sketches = scratch.keep(sketches, "sketches")
-    sets = scratch.keep(described.drop("signatures", "sketch"), "sets")
-    scratch.drop("described")
-    holders = shared.groupBy("signature").agg(F.count("*").alias("held"), F.min("doc_id").alias("b")).where("held > 1")
-    joined = shared.join(scratch.keep(holders, "holders"), "signature")
+    sets = scratch.keep(described.drop("shingles", "sketch"), "sets")
+    scratch.drop("described", "repeated")
+    holders = shared.groupBy("shingle").agg(F.count("*").alias("held"), F.min("doc_id").alias("b")).where("held > 1")
+    joined = shared.join(scratch.keep(holders, "holders"), "shingle")
     common = joined.where(F.col("held") > FEW_HOLDERS).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     candidates = connected_components(common.unionByName(_alike_pairs(joined.where(F.col("held") <= FEW_HOLDERS), sketches, percent)), scratch, "candidates")
     scratch.drop("shared", "holders")

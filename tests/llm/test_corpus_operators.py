@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from labweave.llm import jaccard_join
+from labweave.llm.blocks import pair_blocks
 from labweave.llm.jaccard_join import jaccard_components
 from labweave.llm.language_id import fit, identify_languages, label_texts
 from labweave.llm.license_scan import scan_licenses
@@ -80,6 +82,23 @@ def test_jaccard_components_match_all_pairs(documents, width, percent):
     assert got == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_a_common_phrase_makes_no_group_of_documents_to_compare(spark, monkeypatch):
+    rng, notice = random.Random(9), " ".join(f"notice{k}" for k in range(12))
+    texts = [f"{notice} " + " ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randint(20, 60))) for _ in range(600)]
+    texts.append(f"{texts[0]} more")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared = []
+
+    def counted(members, *others):
+        compared.append(members.count())
+        return pair_blocks(members, *others)
+
+    monkeypatch.setattr(jaccard_join, "pair_blocks", counted)
+    tied = jaccard_components(documents, 5, 80).where("doc_id <> component_id").collect()
+    assert [(row["doc_id"], row["component_id"]) for row in tied] == [(600, 0)]
+    assert max(compared) < 20
+
+
 def test_remove_repeats_matches_window_lookup(documents):
     words = {k: WORD.findall(text or "") for k, text in enumerate(made_texts())}
     first: dict = {}
