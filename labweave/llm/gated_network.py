@@ -18,7 +18,7 @@ EMBEDDED, HIDDEN = 16, 24
 #: Gradients reach back so many words; the state goes on from one window to the next.
 WINDOW = 24
 #: Words are learned from in so many lanes at once, or in fewer if that makes less than ``LEAST_WINDOWS`` windows.
-LANES, LEAST_WINDOWS = 96, 64
+LANES, LEAST_WINDOWS = 192, 64
 #: Scored texts are read in windows of so many words.
 SCORED_WINDOW = 64
 RATE, DECAYS = 0.01, (0.9, 0.99)
@@ -74,9 +74,16 @@ def step(model: Model, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarra
     return new + keep * (state - new), (state, keep, reset, new, recurrent[:, 2 * HIDDEN :])
 
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-probability of the chosen column of each row, and what the probabilities of all are: values by their sums.
+
+    ``scores`` is overwritten.
+    """
+    scores -= scores.max(axis=1, keepdims=True)
+    found = scores[np.arange(len(scores)), chosen]
+    np.exp(scores, out=scores)
+    sums = scores @ np.ones(scores.shape[1], dtype=scores.dtype)
+    return found - np.log(sums), scores, sums[:, None]
 
 
 def predict(model: Model, states: np.ndarray, words: np.ndarray, gradients: Model | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -86,10 +93,10 @@ def predict(model: Model, states: np.ndarray, words: np.ndarray, gradients: Mode
     """
     classes = words // CLASS_WORDS
     rows = np.arange(len(words))
-    logs = log_softmax(states @ model["class"] + model["class_bias"])
-    found, back = logs[rows, classes], None
+    found, values, sums = softmax(states @ model["class"] + model["class_bias"], classes)
+    back = None
     if gradients is not None:
-        errors = np.exp(logs)
+        errors = values / sums
         errors[rows, classes] -= 1
         gradients["class"] += states.T @ errors
         gradients["class_bias"] += errors.sum(axis=0)
@@ -100,10 +107,10 @@ def predict(model: Model, states: np.ndarray, words: np.ndarray, gradients: Mode
         members = order[bounds[each] : bounds[each + 1]]
         if len(members):
             held, inner = states[members], words[members] % CLASS_WORDS
-            logs = log_softmax(held @ model["word"][each] + model["word_bias"][each])
-            found[members] += logs[rows[: len(members)], inner]
+            logs, values, sums = softmax(held @ model["word"][each] + model["word_bias"][each], inner)
+            found[members] += logs
             if gradients is not None:
-                errors = np.exp(logs)
+                errors = values / sums
                 errors[rows[: len(members)], inner] -= 1
                 gradients["word"][each] += held.T @ errors
                 gradients["word_bias"][each] += errors.sum(axis=0)
@@ -127,21 +134,23 @@ def window_gradients(model: Model, before: np.ndarray, words: np.ndarray, state:
         kept.append(held)
     found, back = predict(model, np.concatenate(states), words.ravel(), gradients)
     back = back.reshape(len(words), -1, HIDDEN)
-    to_inputs, carried = np.empty_like(inputs), np.zeros_like(state)
+    to_inputs, to_states, carried = np.empty_like(inputs), np.empty_like(inputs), np.zeros_like(state)
     for at in reversed(range(len(words))):
         earlier, keep, reset, new, recurrent = kept[at]
         ahead = carried + back[at]
         to_new = ahead * (1 - keep) * (1 - new * new)
         to_keep = ahead * (earlier - new) * keep * (1 - keep)
         to_reset = to_new * recurrent * reset * (1 - reset)
-        to_inputs[at] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-        to_recurrent = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-        gradients["state"] += earlier.T @ to_recurrent
-        carried = (ahead * keep + to_recurrent @ model["state"].T) * (before[at] != END)[:, None]
+        np.concatenate([to_keep, to_reset, to_new], axis=1, out=to_inputs[at])
+        np.concatenate([to_keep, to_reset, to_new * reset], axis=1, out=to_states[at])
+        carried = (ahead * keep + to_states[at] @ model["state"].T) * (before[at] != END)[:, None]
+    gradients["state"] += np.concatenate([held[0] for held in kept]).T @ to_states.reshape(-1, 3 * HIDDEN)
     flat = to_inputs.reshape(-1, 3 * HIDDEN)
     gradients["input"] += embedded.reshape(-1, EMBEDDED).T @ flat
     gradients["gate_bias"] += flat.sum(axis=0)
-    np.add.at(gradients["embedding"], before.ravel(), flat @ model["input"].T)
+    order = np.argsort(before, axis=None, kind="stable")
+    held, firsts = np.unique(before.ravel()[order], return_index=True)
+    gradients["embedding"][held] = np.add.reduceat((flat @ model["input"].T)[order], firsts)
     return gradients, state, -float(found.sum())
 
 

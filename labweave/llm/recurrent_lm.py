@@ -1,7 +1,7 @@
 """Score texts by a gated recurrent language model, and by word frequencies as the plain alternative.
 
 Words are counted over all lessons. The most frequent ones are the vocabulary of the network; every other word is predicted
-as a rare word by the network and told from the other rare words by its count. The network is trained on a share of the
+as a rare word by the network and told from the other rare words by its count. The network is trained on all
 lessons in several places at once: each task adjusts its own copy, and the copies are averaged before the next turn.
 """
 
@@ -25,8 +25,6 @@ BLANKS = byte_set(b" \t\n\x0b\x0c\r")
 END_HASH = np.uint64(0)
 #: Counts of at most so many words, the most frequent ones, are sent to all tasks; the others are joined.
 SENT_COUNTS = 1 << 17
-#: The network learns from one in so many lessons, at any size of the corpus.
-LESSON_SHARE = 8
 #: The copies of the network are averaged so often.
 TURNS = 3
 #: One copy of the network learns from about so many bytes.
@@ -86,13 +84,12 @@ class Lexicon:
         return np.where(here, self.counts[at], 0), np.where(here, self.numbers[at], RARE)
 
 
-def train(lessons: DataFrame, lexicon: Lexicon, model: Model, scratch: Scratch) -> Model:
-    """Adjust the model to a share of the lessons, in as many copies as that share needs."""
+def train(lessons: DataFrame, lexicon: Lexicon, model: Model) -> Model:
+    """Adjust the model to all lessons, in as many copies as they need."""
     spark = lessons.sparkSession
     draw = F.xxhash64("doc_id", "text")
-    chosen = lessons.select("text", draw.alias("draw")).where(F.pmod("draw", F.lit(LESSON_SHARE)) == 0)
-    chosen = scratch.keep(chosen, "lessons")
-    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    drawn = lessons.select("text", draw.alias("draw"))
+    size = drawn.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = spark.sparkContext.broadcast(lexicon)
     turn_of = F.pmod(F.shiftright("draw", 8), F.lit(TURNS))
     for turn in range(TURNS):
@@ -113,7 +110,7 @@ def train(lessons: DataFrame, lexicon: Lexicon, model: Model, scratch: Scratch)
             mean = sum(weight * np.frombuffer(numbers.as_py(), dtype=np.float32) for weight, numbers in zip(weights, copies.column("numbers"), strict=True)) / weights.sum()
             return pa.table({"part": copies.column("part")[:1], "numbers": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
-        turn_lessons = chosen.where(turn_of == turn).repartition(max(1, round(size / COPY_BYTES)), "draw").select("text")
+        turn_lessons = drawn.where(turn_of == turn).repartition(max(1, round(size / COPY_BYTES)), "draw").select("text")
         copies = turn_lessons.mapInArrow(learn, "part int, read long, numbers binary")
         averaged = copies.groupBy("part").applyInArrow(average, "part int, numbers binary").orderBy("part").collect()
         if averaged:
@@ -141,7 +138,7 @@ def score_documents(documents: DataFrame, lessons: DataFrame) -> DataFrame:
     lexicon = Lexicon(counts)
     in_vocabulary = int(lexicon.vocabulary_counts.sum())
     rare_total = total - in_vocabulary + distinct - len(lexicon.vocabulary_counts) + 1
-    model = train(lessons, lexicon, start_model(lexicon.vocabulary_counts, total - in_vocabulary), scratch)
+    model = train(lessons, lexicon, start_model(lexicon.vocabulary_counts, total - in_vocabulary))
     shared = spark.sparkContext.broadcast((lexicon, to_vector(model)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,7 +69,6 @@ def made_rows(size: int) -> list[tuple]:
 @pytest.mark.parametrize("sent", [1 << 17, 20])
 def test_scores_match_counts_and_tell_languages_apart(spark, monkeypatch, sent):
     monkeypatch.setattr(recurrent_lm, "SENT_COUNTS", sent)
-    monkeypatch.setattr(recurrent_lm, "LESSON_SHARE", 1)
     rows = made_rows(400)
     documents = spark.createDataFrame([*rows, (None, "no id", None, None, None, None)], SCHEMA).repartition(3)
     lessons = documents.where("doc_id % 5 <> 0")
