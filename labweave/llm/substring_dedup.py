@@ -23,7 +23,8 @@ from labweave.llm.words import WordHashes, hash_words, mix, slices, texts_of, wi
 
 #: Words in an anchor. Any window of ``span`` words holds ``span - ANCHOR + 1`` of them and is filed under the least.
 ANCHOR = 10
-_CACHE = WordHashes()
+#: A task cuts texts of so many bytes at once, since each word takes many times its size in between.
+TEXT_BYTES = 1_000_000
 _U = np.uint64
 _WORD_AND_GAP = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
@@ -60,8 +61,9 @@ def anchored(hashes: np.ndarray, starts: np.ndarray, span: int) -> tuple[np.ndar
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        hashes, starts = hash_words(texts_of(batch, "text"), _CACHE)
+    cache = WordHashes()
+    for batch in slices(batches, "text", TEXT_BYTES):
+        hashes, starts = hash_words(texts_of(batch, "text"), cache)
         text, anchor, block, first, count = anchored(hashes, starts, span)
         rows = pa.array(text)
         yield pa.RecordBatch.from_arrays(
@@ -71,8 +73,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordB
 
 
 def _windows(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        hashes, starts = hash_words(texts_of(batch, "text"), _CACHE)
+    cache = WordHashes()
+    for batch in slices(batches, "text", TEXT_BYTES):
+        hashes, starts = hash_words(texts_of(batch, "text"), cache)
         windows = window_hashes(hashes, span).view(np.int64)
         parts = batch.column(batch.schema.get_field_index("parts"))
         part = parts.flatten()
@@ -88,7 +91,7 @@ def _windows(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Record
 
 
 def _cut(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         out: dict[str, list] = {"text": [], "n_words": [], "n_removed": [], "kept_sha256": []}
         texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
         spans = batch.column(batch.schema.get_field_index("spans")).to_pylist()
