@@ -53,6 +53,7 @@ def backlog_history(orders: DataFrame, results: DataFrame) -> DataFrame:
     """Per calendar day the orders placed, finished and still open at its end, and the mean days the open ones have waited.
 
     Orders are reduced to one row per day before anything is ordered, so the running sums see days, not orders.
+    Days are summed within their year, on top of the totals of earlier years.
     """
     number = F.unix_date("placed_on").cast("long")
     spans = order_spans(orders, results)
@@ -63,11 +64,17 @@ def backlog_history(orders: DataFrame, results: DataFrame) -> DataFrame:
     names = ["placed", "finished", "waiting_since"]
     per_day = events.groupBy("day").agg(*[F.sum(name).alias(name) for name in names])
     days = per_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
-    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    counted = days.join(per_day, "day", "left").fillna(0, names).select(
+    ranged = days.join(per_day, "day", "left").fillna(0, names).withColumn("_range", F.year("day").cast("long"))
+    opened = F.col("placed") - F.col("finished")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    years = ranged.groupBy("_range").agg(F.sum(opened).alias("opened"), F.sum("waiting_since").alias("since")).select(
+        "_range", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in ("opened", "since")]
+    )
+    until = Window.partitionBy("_range").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ranged.join(F.broadcast(years), "_range").select(
         "day", "placed", "finished",
-        F.sum(F.col("placed") - F.col("finished")).over(until).alias("open_orders"),
-        F.sum("waiting_since").over(until).alias("since"),
+        (F.col("opened_before") + F.sum(opened).over(until)).alias("open_orders"),
+        (F.col("since_before") + F.sum("waiting_since").over(until)).alias("since"),
     )
     waited = F.col("open_orders") * F.unix_date("day") - F.col("since")
     return counted.select("day", "placed", "finished", "open_orders", F.try_divide(waited, "open_orders").alias("mean_open_days"))
