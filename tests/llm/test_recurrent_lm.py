@@ -12,7 +12,7 @@ import pytest
 
 from labweave.llm import recurrent_lm
 from labweave.llm.gated_network import HIDDEN, RARE, SHAPES, VOCABULARY, from_vector, predict, score_texts, start_model, to_vector, window_gradients
-from labweave.llm.recurrent_lm import score_documents
+from labweave.llm.recurrent_lm import Lexicon, count_words, score_documents, train
 
 SCHEMA = "doc_id long, text string, row string, word string, n long, score string"
 
@@ -87,6 +87,13 @@ def test_scores_match_counts_and_tell_languages_apart(spark, monkeypatch, sent):
     assert gain > (0.2 if sent > 20 else -0.1)
 
 
+@pytest.mark.parametrize("text", ["a b c " * 40, "d e " * 50])
+def test_every_lesson_trains_the_network(spark, text):
+    lessons = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = start_model(np.array([1, 40, 40]), 0)
+    assert not np.array_equal(to_vector(train(lessons, Lexicon(count_words(lessons)), start)), to_vector(start))
+
+
 def test_tables_without_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert score_documents(nothing, nothing).count() == 0
