@@ -10,7 +10,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -24,13 +24,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from labweave.llm.memory import returns_memory
 from labweave.llm.scratch import Scratch
 from labweave.llm.words import slices
 
 #: A task's word cache starts anew at this size.
 CACHED_WORDS = 1_000_000
+#: So many new words are Python objects at once.
+LEARNED_WORDS = 100_000
+#: So many are encoded at once, since an encoding takes much more room than its ids.
+ENCODED_WORDS = 5000
 #: About so many bytes of text are encoded at once, or one text.
-ENCODED_BYTES = 16_000_000
+ENCODED_BYTES = 4_000_000
 #: Not the apostrophe, which begins tokens such as 's.
 END_MARKS = punctuation.replace("'", "")
 #: The letters before it are whole characters, none of which combines with the next.
@@ -76,43 +81,77 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return slots
 
 
+class KnownWords:
+    """Different words and their token ids, in arrays, since millions of Python objects would take ten times the memory.
+
+    ``encode`` gives the ids of a list of words one after another, and how many each word has.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def ids_of(self, coded: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each word has."""
+        place = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        starts, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+        starts[1:] -= np.cumsum(sizes[:-1])
+        at = np.repeat(starts, sizes)
+        at += np.arange(len(at))
+        return self.ids[at], sizes
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the different ``words`` are, once those not seen before are encoded."""
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.forget()
+            found, new = pa.nulls(len(words), pa.int32()), words
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        places[found.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(self.words), len(self.words) + len(new))
+        if len(new):
+            learned = [self.encode(new.slice(start, LEARNED_WORDS).to_pylist()) for start in range(0, len(new), LEARNED_WORDS)]
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = np.concatenate([self.ids, *(ids for ids, _ in learned)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([sizes for _, sizes in learned]))])
+        return places
+
+
 class WordTokens:
     """Token ids of words. No token spans white space, so each different word is encoded once."""
 
     def __init__(self, specification: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(specification)
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode ``words``. Those that differ only in case or in the marks at their end share the encoding of their letters."""
-        split = [_letters_and_marks(word.decode()) for word in words]
-        new = list(set(chain.from_iterable(split)) - self.parts.keys())
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = np.array(encoded.ids, dtype="<u4").tobytes()
-        for word, (letters, marks) in zip(words, split, strict=True):
-            self.words[word] = self.parts[letters] + self.parts[marks]
+        self.parts, self.words = KnownWords(self._encode_parts), KnownWords(self._encode_words)
+
+    def forget(self) -> None:
+        """Free the known words."""
+        self.parts.forget()
+        self.words.forget()
+
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        some = (parts[start : start + ENCODED_WORDS] for start in range(0, len(parts), ENCODED_WORDS))
+        ids = [encoded.ids for each in some for encoded in self.tokenizer.encode_batch_fast(each, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), dtype="<u4"), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words that differ only in case or in the marks at their end share the encoding of their letters."""
+        split = pa.array(chain.from_iterable(map(_letters_and_marks, words)), pa.large_string())
+        ids, sizes = self.parts.ids_of(split.dictionary_encode())
+        return ids, sizes[::2] + sizes[1::2]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit numbers; a null text has none."""
         lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-        coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        new = [word for word in words if word not in self.words]
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words, self.parts, new = {}, {"": b""}, words
-        self.learn(new)
-        held = [self.words[word] for word in words]
-        ids, sizes = np.frombuffer(b"".join(held), dtype="<u4"), np.fromiter(map(len, held), np.int64, len(held)) // 4
-        place = coded.indices.to_numpy()
-        lengths = sizes[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        starts = (np.cumsum(sizes) - sizes)[place]
-        every = ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        borders = ends[lists.offsets.to_numpy()]
+        ids, sizes = self.words.ids_of(lists.flatten().dictionary_encode())
+        borders = np.concatenate([[0], np.cumsum(sizes)])[lists.offsets.to_numpy()]
         for start, end in pairwise(borders.tolist()):
-            yield every[start:end].tobytes()
+            yield ids[start:end].tobytes()
 
 
 def _letters_and_marks(word: str) -> tuple[str, str]:
@@ -146,11 +185,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, e
     shared = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     end = end_token.to_bytes(4, "little")
 
+    @returns_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId(), Counter()
+        task, seen, tokens = TaskContext.get().partitionId(), Counter(), _tokens(shared.value)
         for batch in slices(batches, "text", ENCODED_BYTES):
             rows, starts, lengths, sums, ranks = [], [], [], [], []
-            for row, ids in enumerate(_tokens(shared.value).encode(batch.column(1))):
+            for row, ids in enumerate(tokens.encode(batch.column(1))):
                 ids += end
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
@@ -164,6 +204,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 4096, e
                 [batch.column(0).take(pa.array(rows)), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()), pa.array(ranks, pa.int64()), pa.array([task] * len(rows), pa.int32())],
                 names=["doc_id", "start", "length", "ids_crc32", "rank", "task"],
             )
+            pa.default_memory_pool().release_unused()
+        tokens.forget()
 
     kind = dict(documents.dtypes)["doc_id"]
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, rank long, task int"

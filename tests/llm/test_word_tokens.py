@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -39,6 +40,32 @@ def test_words_give_the_ids_of_the_text(monkeypatch, cached):
     assert not wrong, (len(wrong), wrong[:3])
 
 
+def test_known_words_take_little_memory():
+    tokens = packing.WordTokens(Path(vocabulary()).read_text(encoding="utf-8"))
+    texts = pa.array([" ".join(f"{kind}{number}" for number in range(50_000)) for kind in ("ab", "cd")])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        assert sum(map(len, tokens.encode(texts))) > 4 * 100_000
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 100_000  # bytes for each of the words
+
+
+def test_packing_leaves_no_words_in_the_worker(spark):
+    documents = spark.createDataFrame([(number, f"word{number} other") for number in range(100)], "doc_id long, text string")
+    specification = Path(vocabulary()).read_text(encoding="utf-8")
+    assert packing.pack_documents(documents, vocabulary()).count() == 100
+
+    def known(batches):
+        tokens = packing._tokens(specification)
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(tokens.words.words) + len(tokens.parts.words)], pa.int64())], names=["known"])
+
+    assert {row["known"] for row in documents.mapInArrow(known, "known long").collect()} == {0}
+
+
 def test_pieces_carry_the_checksum_of_their_ids(spark):
     texts = {1: "A short text.", 2: None, 3: "many words " * 40}
     rows = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary(), capacity=16).collect()
