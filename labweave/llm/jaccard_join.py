@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from labweave.llm.blocks import pair_blocks
 from labweave.llm.components import connected_components
 from labweave.llm.marks import mark, marked
+from labweave.llm.memory import returns_memory
 from labweave.llm.scratch import Scratch
 from labweave.llm.words import WordHashes, hash_words, mix, slices, texts_of, window_hashes
 
@@ -41,7 +42,7 @@ FEW_HOLDERS = 8
 #: About so many shingles are counted in a task.
 COUNTED_SHINGLES = 1_000_000
 #: The shingles of so many documents are held at once.
-LISTED_ROWS = 1000
+LISTED_ROWS = 250
 #: So many shingles at most, the most frequent ones, are put in order by their counts; the others come before them.
 ORDERED = 1 << 20
 _U = np.uint64
@@ -68,6 +69,7 @@ def counted_as(shingles: np.ndarray, shares: int) -> np.ndarray:
 def count_shingles(listed: DataFrame, unroll: Callable, shares: int) -> DataFrame:
     """The shingles that occur more than once, as they are counted (``shingle``, ``count``)."""
 
+    @returns_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, values, _ in unroll(batches):
             found = np.sort(counted_as(values, shares))
@@ -99,7 +101,7 @@ class Rarity:
         frequent = repeated.where(size >= least if least is not None else F.lit(False)).select("shingle", size.cast("int").alias("size")).toArrow()
         shingles = frequent.column("shingle").to_numpy().view(_U)
         order = np.argsort(shingles)
-        self.shingles, self.sizes = shingles[order], frequent.column("size").to_numpy()[order]
+        self.shingles, self.sizes = shingles[order], frequent.column("size").to_numpy()[order].astype(np.uint8)
         self.marks, self.shares = mark(repeated.select("shingle")), shares
 
     def ranks(self, shingles: np.ndarray) -> np.ndarray:
@@ -128,6 +130,7 @@ class Rarity:
         return places[np.arange(len(places)) - np.searchsorted(held, held) < wanted[held]]
 
 
+@returns_memory
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     cache = WordHashes()
     for batch in slices(batches, "text", TEXT_BYTES):
@@ -223,6 +226,7 @@ def _alike_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFr
     drawn = sketches.select("node", "sketch")
     both = pairs.join(drawn.toDF("a", "sketch_a"), "a").join(drawn.toDF("b", "sketch_b"), "b")
 
+    @returns_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=_U).reshape(batch.num_rows, -1) for name in ("sketch_a", "sketch_b")]
@@ -291,6 +295,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     shares = 1 + (classes.agg(F.sum("n_shingles")).first()[0] or 0) // COUNTED_SHINGLES
     rarity = context.broadcast(Rarity(scratch.keep(count_shingles(listed, unroll, shares), "repeated"), shares))
 
+    @returns_memory
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values, sizes in unroll(batches):
             chosen = rarity.value.first(values, sizes, percent)
