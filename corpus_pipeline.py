@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labweave.llm.jaccard_join import jaccard_components
 from labweave.llm.language_id import held_out, identify_languages
+from labweave.llm.marks import mark, where_marked
 from labweave.llm.packing import pack_documents
 from labweave.llm.quality_rules import apply_rules
 from labweave.llm.scratch import Scratch
@@ -18,16 +19,24 @@ from labweave.llm.substring_dedup import remove_repeats
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def only(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, which is written first so that Spark knows its size when it joins."""
-    listed = Scratch(documents.sparkSession, "kept-ids").keep(ids.select("doc_id").distinct(), "ids")
-    return documents.join(listed, "doc_id", "left_semi").select(documents.columns)
+def only(documents: DataFrame, judged: DataFrame, kept: Column) -> DataFrame:
+    """The documents whose ``doc_id`` has a row in ``judged`` that is ``kept``; each of them has a row there.
+
+    Rejected ids are marked, and only documents whose id is marked are joined. The other texts stay where they are.
+    """
+    spark = documents.sparkSession
+    judged = Scratch(spark, "kept-ids").keep(judged.select("doc_id", F.coalesce(kept, F.lit(False)).alias("kept")), "judged")
+    marks = spark.sparkContext.broadcast(mark(judged.where("not kept and doc_id is not null").select(F.xxhash64("doc_id"))))
+    known = documents.where("doc_id is not null")
+    doubtful = where_marked(known, marks, F.xxhash64("doc_id"))
+    ids = judged.where("kept").select("doc_id").distinct()
+    return where_marked(known, marks, F.xxhash64("doc_id"), False).unionByName(doubtful.join(ids, "doc_id", "left_semi"))
 
 
 def known_language(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised."""
     found = identify_languages(documents, documents.where(~held_out()))
-    return only(documents, found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)))
+    return only(documents, found, (F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
 
 
 def good_quality(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +46,7 @@ def good_quality(spark: SparkSession, documents: DataFrame, sf_dir: str) -> Data
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return only(documents, jaccard_components(documents, width=5, percent=80).where("doc_id = component_id"))
+    return only(documents, jaccard_components(documents, width=5, percent=80), F.col("doc_id") == F.col("component_id"))
 
 
 def without_repeats(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

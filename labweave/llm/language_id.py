@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labweave.llm.memory import returns_memory
 from labweave.llm.words import mix, slices, texts_of
 
 FEATURE_BITS = 16
@@ -183,6 +184,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     model = fit([row["text"].encode() for row in rows], [row["lang"] for row in rows])
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
+    @returns_memory
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
         table = np.empty((0, len(model.languages)), dtype=np.float32)

@@ -7,7 +7,9 @@ counted or compared exactly.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKS = 1 << 27
@@ -26,3 +28,13 @@ def mark(hashes: DataFrame) -> np.ndarray:
 def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     at = hashes & np.uint64(MARKS - 1)
     return (marks[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def where_marked(table: DataFrame, marks: Broadcast, hashes: Column, wanted: bool = True) -> DataFrame:
+    """The rows whose hash looks marked, or with ``wanted`` false all others. Only the hashes are sent to Python."""
+
+    @F.arrow_udf("boolean")
+    def look_up(values: pa.Array) -> pa.Array:
+        return pa.array(marked(marks.value, values.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return table.where(look_up(hashes) == F.lit(wanted))
