@@ -19,8 +19,8 @@ EMBEDDED, HIDDEN = 16, 24
 WINDOW = 24
 #: Words are learned from in so many lanes at once, or in fewer if that makes less than ``LEAST_WINDOWS`` windows.
 LANES, LEAST_WINDOWS = 192, 64
-#: Scored texts are read in windows of so many words.
-SCORED_WINDOW = 64
+#: Texts are scored side by side in groups of so many, in windows of so many words, whose numbers fit the cache of a core.
+SCORED_TEXTS, SCORED_WINDOW = 256, 64
 RATE, DECAYS = 0.01, (0.9, 0.99)
 
 Model = dict[str, np.ndarray]
@@ -62,7 +62,11 @@ def from_vector(values: np.ndarray) -> Model:
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))
+    """The logistic function; ``values`` is overwritten."""
+    np.negative(values, out=values)
+    np.exp(values, out=values)
+    values += 1
+    return np.divide(1, values, out=values)
 
 
 def step(model: Model, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
@@ -70,8 +74,13 @@ def step(model: Model, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarra
     recurrent = state @ model["state"]
     gates = sigmoid(inputs[:, : 2 * HIDDEN] + recurrent[:, : 2 * HIDDEN])
     keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(inputs[:, 2 * HIDDEN :] + reset * recurrent[:, 2 * HIDDEN :])
-    return new + keep * (state - new), (state, keep, reset, new, recurrent[:, 2 * HIDDEN :])
+    new = reset * recurrent[:, 2 * HIDDEN :]
+    new += inputs[:, 2 * HIDDEN :]
+    np.tanh(new, out=new)
+    after = state - new
+    after *= keep
+    after += new
+    return after, (state, keep, reset, new, recurrent[:, 2 * HIDDEN :])
 
 
 def softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,27 +196,34 @@ class Trainer:
 def score_texts(model: Model, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Natural log-likelihood of each whole text; ``starts`` has the end of all words as last entry.
 
-    Texts are read side by side, longest first, and each carries its state from one window to the next.
+    Texts of like length are read side by side, longest first, and each carries its state from one window to the next.
     """
     lengths = np.diff(starts)
     order = np.argsort(-lengths, kind="stable")
-    lengths, firsts = lengths[order], starts[:-1][order]
     inputs = model["embedding"] @ model["input"] + model["gate_bias"]
-    state = np.zeros((len(order), HIDDEN), dtype=np.float32)
-    totals = np.zeros(len(order))
     before = np.concatenate([[END], words[:-1]])
-    for begin in range(0, int(lengths[0]) if len(lengths) else 0, SCORED_WINDOW):
+    scores = np.empty(len(order))
+    for first in range(0, len(order), SCORED_TEXTS):
+        group = order[first : first + SCORED_TEXTS]
+        scores[group] = _score_group(model, inputs, before, words, starts[group], lengths[group])
+    return scores
+
+
+def _score_group(model: Model, inputs: np.ndarray, before: np.ndarray, words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Log-likelihoods of the texts that start at ``firsts``, by falling length; ``inputs`` has a row for each word before."""
+    state = np.zeros((len(firsts), HIDDEN), dtype=np.float32)
+    totals = np.zeros(len(firsts))
+    longest = int(lengths[0])
+    active = np.searchsorted(-lengths, -np.arange(longest), side="left")
+    for begin in range(0, longest, SCORED_WINDOW):
         states, places, rows = [], [], []
-        for at in range(begin, min(begin + SCORED_WINDOW, int(lengths[0]))):
-            active = int(np.searchsorted(-lengths, -at, side="left"))
-            place = firsts[:active] + at
-            previous = before[place] if at else np.full(active, END)
-            state[:active], _ = step(model, inputs[previous], state[:active])
-            states.append(state[:active].copy())
+        for at in range(begin, min(begin + SCORED_WINDOW, longest)):
+            place = firsts[: active[at]] + at
+            previous = before[place] if at else np.full(len(place), END)
+            state, _ = step(model, inputs[previous], state[: active[at]])
+            states.append(state)
             places.append(place)
-            rows.append(np.arange(active))
+            rows.append(np.arange(len(place)))
         found, _ = predict(model, np.concatenate(states), words[np.concatenate(places)])
         totals += np.bincount(np.concatenate(rows), weights=found, minlength=len(totals))
-    scores = np.empty(len(order))
-    scores[order] = totals
-    return scores
+    return totals

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from labweave.llm import recurrent_lm
+from labweave.llm import gated_network, recurrent_lm
 from labweave.llm.gated_network import HIDDEN, RARE, SHAPES, VOCABULARY, from_vector, predict, score_texts, start_model, to_vector, window_gradients
 from labweave.llm.recurrent_lm import Lexicon, count_words, score_documents, train
 
@@ -100,3 +100,17 @@ def test_tables_without_rows(spark):
     one = spark.createDataFrame([(1, "a b", None, None, None, None)], SCHEMA)
     row = score_documents(one, nothing).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0)
+
+
+def test_many_texts_are_scored_in_groups_of_bounded_size(monkeypatch):
+    rng = np.random.default_rng(3)
+    lengths = rng.integers(1, 90, 600)
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    words = rng.integers(1, gated_network.RARE + 1, starts[-1])
+    words[starts[1:] - 1] = gated_network.END
+    model = {name: rng.normal(0, 0.3, shape).astype(np.float32) for name, shape in gated_network.SHAPES.items()}
+    alone = [gated_network.score_texts(model, words[start:stop], np.array([0, stop - start]))[0] for start, stop in zip(starts[:-1], starts[1:], strict=True)]
+    held, predict = [], gated_network.predict
+    monkeypatch.setattr(gated_network, "predict", lambda model, states, words: held.append(len(words)) or predict(model, states, words))
+    assert np.allclose(gated_network.score_texts(model, words, starts), alone, rtol=1e-5)
+    assert sum(held) == len(words) and max(held) <= 256 * 64
