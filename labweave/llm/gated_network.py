@@ -6,6 +6,9 @@ among the ``CLASS_WORDS`` of its class. All words beyond the vocabulary are one
 
 from __future__ import annotations
 
+from heapq import heapreplace
+from operator import itemgetter
+
 import numpy as np
 
 CLASSES, CLASS_WORDS = 32, 64
@@ -19,8 +22,10 @@ EMBEDDED, HIDDEN = 16, 24
 WINDOW = 24
 #: Words are learned from in so many lanes at once, or in fewer if that makes less than ``LEAST_WINDOWS`` windows.
 LANES, LEAST_WINDOWS = 192, 64
-#: Texts are scored side by side in groups of so many, in windows of so many words, whose numbers fit the cache of a core.
-SCORED_TEXTS, SCORED_WINDOW = 256, 64
+#: Texts are scored in so many lanes side by side, in windows of so many words, whose numbers fit the cache of a core.
+SCORED_LANES, SCORED_WINDOW = 256, 64
+#: So many words are predicted at once, whose choices fit the cache of a core.
+CHOSEN = 1024
 RATE, DECAYS = 0.01, (0.9, 0.99)
 
 Model = dict[str, np.ndarray]
@@ -69,30 +74,54 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.divide(1, values, out=values)
 
 
-def step(model: Model, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """The next state, and what its gradient needs."""
-    recurrent = state @ model["state"]
-    gates = sigmoid(inputs[:, : 2 * HIDDEN] + recurrent[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = reset * recurrent[:, 2 * HIDDEN :]
-    new += inputs[:, 2 * HIDDEN :]
+def by_gate(values: np.ndarray) -> np.ndarray:
+    """The columns of the keep gate, of the reset gate and of the new state, each as a table without gaps."""
+    return np.ascontiguousarray(values.reshape(len(values), 3, HIDDEN).swapaxes(0, 1))
+
+
+def word_inputs(model: Model) -> np.ndarray:
+    """What each word adds to the gates of the step after it, by gate."""
+    return by_gate(model["embedding"] @ model["input"] + model["gate_bias"])
+
+
+def step(weights: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The next state, and what its gradient needs. ``weights``, those of the state, and ``inputs`` are by gate."""
+    recurrent = state @ weights
+    keep, reset = sigmoid(inputs[:2] + recurrent[:2])
+    new = reset * recurrent[2]
+    new += inputs[2]
     np.tanh(new, out=new)
     after = state - new
     after *= keep
     after += new
-    return after, (state, keep, reset, new, recurrent[:, 2 * HIDDEN :])
+    return after, (state, keep, reset, new, recurrent[2])
 
 
-def softmax(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The log-probability of the chosen column of each row, and what the probabilities of all are: values by their sums.
+def choose(weights: np.ndarray, states: np.ndarray, chosen: np.ndarray, gradient: np.ndarray | None = None, back: np.ndarray | None = None) -> np.ndarray:
+    """The log-probability of the chosen column of ``weights`` given each state; gradients of the loss are added to the last two.
 
-    ``scores`` is overwritten.
+    Each state ends with a one, which the last row of ``weights`` is the bias for. ``CHOSEN`` states are handled at once, in
+    columns, so that sums over the choices run along rows.
     """
-    scores -= scores.max(axis=1, keepdims=True)
-    found = scores[np.arange(len(scores)), chosen]
-    np.exp(scores, out=scores)
-    sums = scores @ np.ones(scores.shape[1], dtype=scores.dtype)
-    return found - np.log(sums), scores, sums[:, None]
+    logs = np.empty(len(chosen), dtype=states.dtype)
+    ones = np.ones(weights.shape[1], dtype=states.dtype)
+    for first in range(0, len(chosen), CHOSEN):
+        part = slice(first, first + CHOSEN)
+        held, picked = states[part], (chosen[part], np.arange(len(chosen[part])))
+        values = weights.T @ held.T
+        most = values.max(axis=0)
+        if max(most.max(), -most.min()) > 50:  # beyond the range of exp in single precision otherwise
+            values -= most
+        found = values[picked]
+        np.exp(values, out=values)
+        sums = ones @ values
+        logs[part] = found - np.log(sums)
+        if gradient is not None:
+            values *= 1 / sums
+            values[picked] -= 1
+            gradient += (values @ held).T
+            back[part] += values.T @ weights[:-1].T
+    return logs
 
 
 def predict(model: Model, states: np.ndarray, words: np.ndarray, gradients: Model | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -100,30 +129,34 @@ def predict(model: Model, states: np.ndarray, words: np.ndarray, gradients: Mode
 
     Returns the gradient with respect to the states as well.
     """
+    order = np.argsort((words // CLASS_WORDS).astype(np.uint8), kind="stable")
+    words = words.take(order)
     classes = words // CLASS_WORDS
-    rows = np.arange(len(words))
-    found, values, sums = softmax(states @ model["class"] + model["class_bias"], classes)
-    back = None
-    if gradients is not None:
-        errors = values / sums
-        errors[rows, classes] -= 1
-        gradients["class"] += states.T @ errors
-        gradients["class_bias"] += errors.sum(axis=0)
-        back = errors @ model["class"].T
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+    inner = words - classes * CLASS_WORDS
+    bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+    held = np.ones((len(words), HIDDEN + 1), dtype=states.dtype)
+    held[:, :HIDDEN] = states.take(order, axis=0)
+    of_class = np.vstack([model["class"], model["class_bias"]])
+    of_word = np.concatenate([model["word"], model["word_bias"][:, None]], axis=1)
+    if gradients is None:
+        to_class, to_word, slopes = None, [None] * CLASSES, None
+    else:
+        to_class, to_word, slopes = np.zeros_like(of_class), np.zeros_like(of_word), np.zeros_like(states)
+    logs = choose(of_class, held, classes, to_class, slopes)
     for each in range(CLASSES):
-        members = order[bounds[each] : bounds[each + 1]]
-        if len(members):
-            held, inner = states[members], words[members] % CLASS_WORDS
-            logs, values, sums = softmax(held @ model["word"][each] + model["word_bias"][each], inner)
-            found[members] += logs
-            if gradients is not None:
-                errors = values / sums
-                errors[rows[: len(members)], inner] -= 1
-                gradients["word"][each] += held.T @ errors
-                gradients["word_bias"][each] += errors.sum(axis=0)
-                back[members] += errors @ model["word"][each].T
+        members = slice(bounds[each], bounds[each + 1])
+        if members.start < members.stop:
+            logs[members] += choose(of_word[each], held[members], inner[members], to_word[each], None if slopes is None else slopes[members])
+    found = np.empty_like(logs)
+    found[order] = logs
+    if gradients is None:
+        return found, None
+    gradients["class"] += to_class[:-1]
+    gradients["class_bias"] += to_class[-1]
+    gradients["word"] += to_word[:, :-1]
+    gradients["word_bias"] += to_word[:, -1]
+    back = np.empty_like(slopes)
+    back[order] = slopes
     return found, back
 
 
@@ -133,33 +166,39 @@ def window_gradients(model: Model, before: np.ndarray, words: np.ndarray, state:
     ``before`` and ``words`` have a row for each step and a column for each lane. A text starts with an empty state.
     """
     gradients = {name: np.zeros(shape, dtype=np.float32) for name, shape in SHAPES.items()}
-    embedded = model["embedding"][before]
-    inputs = embedded @ model["input"] + model["gate_bias"]
+    inputs, weights = word_inputs(model), by_gate(model["state"])
+    goes_on = (before != END).astype(state.dtype)[:, :, None]
     states, kept = [], []
     for at in range(len(words)):
-        state = state * (before[at] != END)[:, None]
-        state, held = step(model, inputs[at], state)
+        state, held = step(weights, inputs.take(before[at], axis=1), state * goes_on[at])
         states.append(state)
         kept.append(held)
     found, back = predict(model, np.concatenate(states), words.ravel(), gradients)
     back = back.reshape(len(words), -1, HIDDEN)
-    to_inputs, to_states, carried = np.empty_like(inputs), np.empty_like(inputs), np.zeros_like(state)
+    to_gates = np.empty((*before.shape, 3 * HIDDEN), dtype=back.dtype)
+    to_news, carried = np.empty_like(back), np.zeros_like(state)
     for at in reversed(range(len(words))):
         earlier, keep, reset, new, recurrent = kept[at]
         ahead = carried + back[at]
-        to_new = ahead * (1 - keep) * (1 - new * new)
-        to_keep = ahead * (earlier - new) * keep * (1 - keep)
-        to_reset = to_new * recurrent * reset * (1 - reset)
-        np.concatenate([to_keep, to_reset, to_new], axis=1, out=to_inputs[at])
-        np.concatenate([to_keep, to_reset, to_new * reset], axis=1, out=to_states[at])
-        carried = (ahead * keep + to_states[at] @ model["state"].T) * (before[at] != END)[:, None]
-    gradients["state"] += np.concatenate([held[0] for held in kept]).T @ to_states.reshape(-1, 3 * HIDDEN)
-    flat = to_inputs.reshape(-1, 3 * HIDDEN)
-    gradients["input"] += embedded.reshape(-1, EMBEDDED).T @ flat
-    gradients["gate_bias"] += flat.sum(axis=0)
-    order = np.argsort(before, axis=None, kind="stable")
-    held, firsts = np.unique(before.ravel()[order], return_index=True)
-    gradients["embedding"][held] = np.add.reduceat((flat @ model["input"].T)[order], firsts)
+        passed = ahead * keep
+        to_new = ahead - passed
+        to_new *= 1 - new * new
+        to_recurrent = to_new * reset
+        to_gates[at, :, :HIDDEN] = (earlier - new) * passed * (1 - keep)
+        to_gates[at, :, HIDDEN : 2 * HIDDEN] = to_recurrent * recurrent * (1 - reset)
+        to_gates[at, :, 2 * HIDDEN :] = to_recurrent
+        to_news[at] = to_new
+        carried = (passed + to_gates[at] @ model["state"].T) * goes_on[at]
+    flat = to_gates.reshape(-1, 3 * HIDDEN)
+    gradients["state"] += np.concatenate([held[0] for held in kept]).T @ flat
+    to_gates[:, :, 2 * HIDDEN :] = to_news  # the inputs of the new state do not pass the reset gate
+    before = before.ravel()
+    gradients["input"] += model["embedding"].take(before, axis=0).T @ flat
+    gradients["gate_bias"] += np.ones(len(flat), dtype=flat.dtype) @ flat
+    order = np.argsort(before.astype(np.uint16), kind="stable")
+    before = before.take(order)
+    firsts = np.flatnonzero(np.diff(before, prepend=-1))
+    gradients["embedding"][before[firsts]] = np.add.reduceat((flat @ model["input"].T).take(order, axis=0), firsts)
     return gradients, state, -float(found.sum())
 
 
@@ -196,34 +235,43 @@ class Trainer:
 def score_texts(model: Model, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Natural log-likelihood of each whole text; ``starts`` has the end of all words as last entry.
 
-    Texts of like length are read side by side, longest first, and each carries its state from one window to the next.
+    Texts are read side by side in lanes of about equal length, one after another in each lane.
     """
     lengths = np.diff(starts)
-    order = np.argsort(-lengths, kind="stable")
-    inputs = model["embedding"] @ model["input"] + model["gate_bias"]
+    lanes = [(0, lane) for lane in range(min(SCORED_LANES, len(lengths)))]
+    lane_of = np.empty(len(lengths), dtype=np.int64)
+    for text in np.argsort(-lengths, kind="stable").tolist():
+        filled, lane = lanes[0]
+        lane_of[text] = lane
+        heapreplace(lanes, (filled + int(lengths[text]), lane))
+    sizes = np.array([filled for filled, _ in sorted(lanes, key=itemgetter(1))], dtype=np.int64)
+    longest_first = np.argsort(-sizes, kind="stable")
+    order = np.argsort(np.argsort(longest_first)[lane_of], kind="stable")
+    firsts = np.cumsum(lengths[order]) - lengths[order]
+    words = words.take(np.arange(len(words)) + np.repeat(starts[:-1][order] - firsts, lengths[order]))
     before = np.concatenate([[END], words[:-1]])
+    before[firsts] = END
     scores = np.empty(len(order))
-    for first in range(0, len(order), SCORED_TEXTS):
-        group = order[first : first + SCORED_TEXTS]
-        scores[group] = _score_group(model, inputs, before, words, starts[group], lengths[group])
+    scores[order] = np.add.reduceat(_read_lanes(model, before, words, sizes[longest_first]), firsts)
     return scores
 
 
-def _score_group(model: Model, inputs: np.ndarray, before: np.ndarray, words: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Log-likelihoods of the texts that start at ``firsts``, by falling length; ``inputs`` has a row for each word before."""
-    state = np.zeros((len(firsts), HIDDEN), dtype=np.float32)
-    totals = np.zeros(len(firsts))
-    longest = int(lengths[0])
-    active = np.searchsorted(-lengths, -np.arange(longest), side="left")
+def _read_lanes(model: Model, before: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The log-likelihood of each word. Lanes of ``sizes`` words, which do not grow, follow one another in ``words``."""
+    inputs, weights = word_inputs(model), by_gate(model["state"])
+    state = np.zeros((len(sizes), HIDDEN), dtype=np.float32)
+    firsts, longest = np.cumsum(sizes) - sizes, int(sizes.max(initial=0))
+    active = np.searchsorted(-sizes, -np.arange(longest), side="left")
+    logs = np.empty(len(words))
     for begin in range(0, longest, SCORED_WINDOW):
-        states, places, rows = [], [], []
+        states, places = [], []
         for at in range(begin, min(begin + SCORED_WINDOW, longest)):
             place = firsts[: active[at]] + at
-            previous = before[place] if at else np.full(len(place), END)
-            state, _ = step(model, inputs[previous], state[: active[at]])
+            previous = before.take(place)
+            state = state[: len(place)] * (previous != END)[:, None]
+            state, _ = step(weights, inputs.take(previous, axis=1), state)
             states.append(state)
             places.append(place)
-            rows.append(np.arange(len(place)))
-        found, _ = predict(model, np.concatenate(states), words[np.concatenate(places)])
-        totals += np.bincount(np.concatenate(rows), weights=found, minlength=len(totals))
-    return totals
+        place = np.concatenate(places)
+        logs[place], _ = predict(model, np.concatenate(states), words.take(place))
+    return logs

@@ -31,7 +31,10 @@ TURNS = 3
 COPY_BYTES = 8_000_000
 #: The network's numbers are averaged in so many parts.
 PARTS = 16
+#: Words are counted and texts scored in slices of so many bytes.
 SCORED_BYTES = 3 * SLICE_BYTES
+#: Known words are found by so many leading bits of their hashes.
+SLOT_BITS = 20
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,13 +50,26 @@ def count_words(lessons: DataFrame) -> DataFrame:
     """How often each word occurs (``word``, a hash, and ``n``); ends of texts are a word as well."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCORED_BYTES):
             found, counts = np.unique(word_hashes(texts_of(batch, "text"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
     return lessons.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def slots_of(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def count_by_row(rows: np.ndarray, words: np.ndarray, size: int) -> pa.ListArray:
+    """How often each word occurs in each of ``size`` rows. ``rows``, those of the words, do not fall."""
+    order = np.lexsort([words, rows])
+    words = words[order]
+    firsts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (words != np.roll(words, 1)))
+    counted = pa.StructArray.from_arrays([pa.array(words[firsts].view(np.int64)), pa.array(np.diff(firsts, append=len(words)))], names=["word", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows[firsts], np.arange(size + 1)), pa.int32()), counted)
+
+
 class Lexicon:
     """The most frequent words: their counts, and their numbers in the network's vocabulary."""
 
@@ -74,14 +90,22 @@ class Lexicon:
         numbers[order[:VOCABULARY]] = np.arange(min(VOCABULARY, len(words)))
         by_hash = np.argsort(words)
         self.words, self.counts, self.numbers = words[by_hash], held_counts[by_hash], numbers[by_hash]
+        slots = slots_of(self.words)
+        self.slots = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        self.slots[slots] = np.arange(len(slots))
+        self.shared = np.bincount(slots, minlength=len(self.slots)) > 1
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count of each word (0 if it isn't here) and its number."""
         if not len(self.words):
             return np.zeros(len(words), dtype=np.int64), np.where(words == END_HASH, END, RARE)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        here = self.words[at] == words
-        return np.where(here, self.counts[at], 0), np.where(here, self.numbers[at], RARE)
+        slots = slots_of(words)
+        at = self.slots.take(slots)
+        here = self.words.take(at) == words
+        unsure = np.flatnonzero(self.shared.take(slots) & ~here)
+        at[unsure] = np.minimum(np.searchsorted(self.words, words[unsure]), len(self.words) - 1)
+        here[unsure] = self.words[at[unsure]] == words[unsure]
+        return np.where(here, self.counts.take(at), 0), np.where(here, self.numbers.take(at), RARE)
 
 
 def train(lessons: DataFrame, lexicon: Lexicon, model: Model) -> Model:
@@ -158,14 +182,14 @@ def score_documents(documents: DataFrame, lessons: DataFrame) -> DataFrame:
                 "rare_log": log10_sum(np.where(rare, held + 1, 1), starts),
                 "network_log": score_texts(network, numbers, starts) / math.log(10),
             }
-            other_words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)), pa.int32()), pa.array(words[others].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, sums.values()), other_words], names=["row", "doc_id", *sums, "others"])
+            columns = [batch.column(0), batch.column(1), *map(pa.array, sums.values()), count_by_row(rows, words[others], batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", *sums, "others"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    schema = f"row long, doc_id {kind}, n_tokens long, looked_up long, n_rare long, counts_log double, rare_log double, network_log double, others array<long>"
+    schema = f"row long, doc_id {kind}, n_tokens long, looked_up long, n_rare long, counts_log double, rare_log double, network_log double, others array<struct<word: long, times: long>>"
     scored = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, schema)
     scored = scratch.keep(scored, "scored")
-    others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times")).join(counts, "word")
+    others = scored.select("row", F.inline("others")).join(counts, "word")
     others = others.groupBy("row").agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log"))
     found, log = F.coalesce("found", F.lit(0)), F.coalesce("log", F.lit(0.0))
 

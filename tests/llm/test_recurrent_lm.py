@@ -114,3 +114,24 @@ def test_many_texts_are_scored_in_groups_of_bounded_size(monkeypatch):
     monkeypatch.setattr(gated_network, "predict", lambda model, states, words: held.append(len(words)) or predict(model, states, words))
     assert np.allclose(gated_network.score_texts(model, words, starts), alone, rtol=1e-5)
     assert sum(held) == len(words) and max(held) <= 256 * 64
+
+
+def test_texts_of_unequal_length_are_read_in_full_lanes(monkeypatch):
+    rng = np.random.default_rng(7)
+    lengths = np.minimum(rng.pareto(1, 3000) * 5 + 1, 900).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    words = rng.integers(1, gated_network.RARE + 1, starts[-1])
+    words[starts[1:] - 1] = gated_network.END
+    steps, step = [], gated_network.step
+    monkeypatch.setattr(gated_network, "step", lambda *values: steps.append(1) or step(*values))
+    gated_network.score_texts(from_vector(to_vector(made_model())), words, starts)
+    assert len(steps) <= max(lengths.max(), starts[-1] // 256 + 10)
+
+
+def test_known_words_are_found_among_hashes_with_equal_beginnings(spark):
+    hashes = [0, 1, 5, 1 << 20, (1 << 63) + 3, (1 << 63) + 4]
+    counts = spark.createDataFrame([(int(np.uint64(word).view(np.int64)), 10 + at) for at, word in enumerate(hashes)], "word long, n long")
+    asked = np.array([*hashes, 2, (1 << 63) + 5, 1 << 62, (1 << 64) - 1], dtype=np.uint64)
+    held, numbers = Lexicon(counts).look_up(asked)
+    assert held.tolist() == [10, 11, 12, 13, 14, 15, 0, 0, 0, 0]
+    assert numbers.tolist() == [0, 5, 4, 3, 2, 1, *[RARE] * 4]
